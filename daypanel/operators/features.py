@@ -78,7 +78,8 @@ def bin_by_quantiles(df: DataFrame, column: str, probs: Sequence[float], out: st
     return df.crossJoin(F.broadcast(edges)).withColumn(out, bin_by_edge_array(column, F.col("edges"))).drop("edges")
 
 
-def spearman_pairs(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def spearman_pairs(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                   pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Spearman correlation of every ordered pair of columns over rows where both are non-null.
 
     Rows used by a pair depend only on which of its columns can be null, so ranks are
@@ -88,18 +89,20 @@ def spearman_pairs(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     """
     keys = list(keys)
     columns = list(columns)
-    nullable = set(columns)
     null_counts = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in columns]).first()
     nullable = {c for c in columns if null_counts[c] > 0}
 
     def need(a: str, b: str) -> tuple[str, ...]:
         return tuple(sorted({x for x in (a, b) if x in nullable}))
 
+    if pairs is None:
+        wanted = [(a, b) for i, a in enumerate(columns) for j, b in enumerate(columns) if j >= i]
+    else:
+        wanted = [(a, b) for a, b in pairs]
     combos: dict[tuple[str, tuple[str, ...]], int] = {}
-    for a in columns:
-        for b in columns:
-            for x in (a, b):
-                combos.setdefault((x, need(a, b)), len(combos))
+    for a, b in wanted:
+        for x in (a, b):
+            combos.setdefault((x, need(a, b)), len(combos))
     cells = []
     for (x, req), k in combos.items():
         ok = F.lit(True)
@@ -114,21 +117,18 @@ def spearman_pairs(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     wide = ranked.groupBy(*keys).pivot("combo", list(range(len(combos)))).agg(F.first("rank"))
     aggs = []
     pair_list = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if j < i:
-                continue
-            ka, kb = str(combos[(a, need(a, b))]), str(combos[(b, need(a, b))])
-            both = F.col(ka).isNotNull() & F.col(kb).isNotNull()
-            ra, rb = F.when(both, F.col(ka)), F.when(both, F.col(kb))
-            p = len(pair_list)
-            pair_list.append((a, b))
-            aggs += [
-                F.count(ra).alias(f"n{p}"),
-                F.covar_samp(ra, rb).alias(f"c{p}"),
-                F.stddev_samp(ra).alias(f"sa{p}"),
-                F.stddev_samp(rb).alias(f"sb{p}"),
-            ]
+    for a, b in wanted:
+        ka, kb = str(combos[(a, need(a, b))]), str(combos[(b, need(a, b))])
+        both = F.col(ka).isNotNull() & F.col(kb).isNotNull()
+        ra, rb = F.when(both, F.col(ka)), F.when(both, F.col(kb))
+        p = len(pair_list)
+        pair_list.append((a, b))
+        aggs += [
+            F.count(ra).alias(f"n{p}"),
+            F.covar_samp(ra, rb).alias(f"c{p}"),
+            F.stddev_samp(ra).alias(f"sa{p}"),
+            F.stddev_samp(rb).alias(f"sb{p}"),
+        ]
     stats = wide.agg(*aggs)
     rows = []
     for p, (a, b) in enumerate(pair_list):
@@ -139,6 +139,6 @@ def spearman_pairs(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
         if a == b:
             rho = F.when(rho.isNotNull(), F.lit(1.0))
         rows.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), n.cast("long").alias("n_pairs"), rho.alias("rho")))
-        if a != b:
+        if a != b and pairs is None:
             rows.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), n.cast("long").alias("n_pairs"), rho.alias("rho")))
     return stats.select(F.inline(F.array(*rows)))
