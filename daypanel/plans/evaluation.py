@@ -84,7 +84,13 @@ l AS (
   UNION ALL
   SELECT run_id, split, task, power(prediction - label, 2) FROM p
   WHERE task <> 'classification' AND label IS NOT NULL AND prediction IS NOT NULL)
-SELECT run_id, split, any_value(task) AS task, count(*) AS n, avg(loss) AS loss FROM l GROUP BY run_id, split
+SELECT l.run_id, l.split, t.task, count(*) AS n, avg(loss) AS loss
+FROM l JOIN (
+  SELECT run_id, split, task FROM (
+    SELECT run_id, split, task, row_number() OVER (PARTITION BY run_id, split ORDER BY count(*) DESC, task) AS r
+    FROM p GROUP BY run_id, split, task) x WHERE r = 1
+) t ON t.run_id = l.run_id AND t.split = l.split
+GROUP BY l.run_id, l.split, t.task
 """
 
 
@@ -130,7 +136,7 @@ def mean_test_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's metrics in long form: (run_id, split, model, task, metric, value)."""
     p = _predictions(spark, data_dir)
-    runs = p.groupBy(*GROUPS).agg(F.first("model").alias("model"), F.first("task").alias("task"))
+    runs = m.most_common(p, GROUPS, "model").join(m.most_common(p, GROUPS, "task"), GROUPS)
     reg = regression_metrics(spark, data_dir).join(tolerance_accuracy(spark, data_dir).select(*GROUPS, "within_0_1"), GROUPS)
     reg_long = reg.unpivot(GROUPS, ["mse", "rmse", "mae", "r2", "mape", "within_0_1"], "metric", "value")
     acc = classification_accuracy(spark, data_dir).select(*GROUPS, "accuracy")

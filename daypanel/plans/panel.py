@@ -10,7 +10,7 @@ from daypanel.operators import features as feat
 from daypanel.operators.panel import combine_features, complete_days, unpivot_columns
 from daypanel.operators.panel import daily_pivot_discovered as _discovered
 from daypanel.plans.common import VALID_READINGS_SQL, panels
-from daypanel.presets import DISCOVERED_SUM_VARIABLES, IMPUTED_COLUMNS, TARGET_COLUMN
+from daypanel.presets import COMPOSITES, DISCOVERED_SUM_VARIABLES, DROPPED_TOTALS, IMPUTED_COLUMNS, TARGET_COLUMN
 from daypanel.session import run_folder
 from daypanel.sources import sinks
 from daypanel.sources.tables import read_readings
@@ -161,11 +161,16 @@ def complete_panel_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def composite_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     p = panels(spark, data_dir)
-    return combine_features(p.capped, p.spec.composites, p.spec.dropped).select("id", "date", *COMPOSITE_PANEL_COLUMNS)
+    return combine_features(p.capped, COMPOSITES, DROPPED_TOTALS).select("id", "date", *COMPOSITE_PANEL_COLUMNS)
 
 
 def combine_usage_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capped panel with app and screen totals replaced by four composite usage features."""
+    """The capped panel with app and screen totals replaced by four composite usage features.
+
+    The composites are the study's fixed definition (``presets.COMPOSITES``), so the output
+    columns do not depend on how a spec table happens to fill its optional composite column;
+    ``operators.panel.combine_features`` takes any other grouping, e.g. ``PanelSpec.composites``.
+    """
     return composite_panel(spark, data_dir)
 
 

@@ -14,7 +14,7 @@ from daypanel.operators.panel import combine_features
 from daypanel.operators.profile import histogram
 from daypanel.operators.runs import keep_long_runs, segment_runs, sliding_sequences, trailing_mean
 from daypanel.plans.common import panels
-from daypanel.presets import IMPUTED_COLUMNS, MOOD_CLASS_EDGES, TARGET_COLUMN, TRAINING_FEATURES
+from daypanel.presets import COMPOSITES, DROPPED_TOTALS, IMPUTED_COLUMNS, MOOD_CLASS_EDGES, TARGET_COLUMN, TRAINING_FEATURES
 from daypanel.session import run_folder
 from daypanel.sources import sinks
 
@@ -86,7 +86,7 @@ def imputation_comparison(spark: SparkSession, data_dir: str, out_dir: str | Non
 def _composite_run_days(spark: SparkSession, data_dir: str) -> DataFrame:
     p = panels(spark, data_dir)
     filled = _imputed_iterative(spark, data_dir)
-    return combine_features(filled, p.spec.composites, p.spec.dropped).withColumn(
+    return combine_features(filled, COMPOSITES, DROPPED_TOTALS).withColumn(
         "mood_class", bin_by_edges(TARGET_COLUMN, MOOD_CLASS_EDGES)
     )
 

@@ -46,6 +46,15 @@ TRAINING_FEATURES = [
     "attr4",
 ]
 
+# The study's four composite usage features (sums of capped daily totals) and the dropped total.
+COMPOSITES = {
+    "attr1": ["total_game", "total_office"],
+    "attr2": ["total_travel", "total_utilities"],
+    "attr3": ["total_communication", "total_screen", "total_entertainment"],
+    "attr4": ["total_finance", "total_weather", "total_social", "total_unknown"],
+}
+DROPPED_TOTALS = ["total_built_in"]
+
 # Variables summed per day by the discovered pivot; every other observed variable is averaged.
 DISCOVERED_SUM_VARIABLES = [
     "screen",
