@@ -63,6 +63,10 @@ def bayesian_ridge_from_moments(n: int, mean_x: np.ndarray, mean_y: float, gram:
     return coef, float(mean_y - mean_x @ coef)
 
 
+def _greatest(cols: list):
+    return cols[0] if len(cols) == 1 else F.greatest(*cols)
+
+
 def _moments(df: DataFrame, target: str, predictors: Sequence[str], observed: str, shift: dict[str, float]) -> dict:
     """Centred second moments of (predictors, target) over rows where ``observed`` holds.
 
@@ -125,7 +129,7 @@ def impute_iterative(df: DataFrame, columns: Sequence[str], keys: Sequence[str],
     first = df.agg(
         *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{c}") for c in columns],
         *[F.avg(c).alias(f"mean_{c}") for c in columns],
-        F.max(F.greatest(*[F.abs(F.col(c)) for c in columns])).alias("_maxabs"),
+        F.max(_greatest([F.abs(F.col(c)) for c in columns])).alias("_maxabs"),
     ).first()
     nulls = {c: first[f"null_{c}"] for c in columns}
     order = sorted([c for c in columns if nulls[c] > 0], key=lambda c: (nulls[c], columns.index(c)))
@@ -149,8 +153,8 @@ def impute_iterative(df: DataFrame, columns: Sequence[str], keys: Sequence[str],
                 pred = pred + F.lit(float(w)) * F.col(x)
             work = work.withColumn(c, F.when(F.col(f"_obs_{c}"), F.col(c)).otherwise(pred)).checkpoint(eager=True)
         change = work.join(previous, list(keys)).agg(
-            F.max(F.greatest(*[F.when(~F.col(f"_obs_{c}"), F.abs(F.col(c) - F.col(f"_prev_{c}"))).otherwise(F.lit(0.0))
-                               for c in order])).alias("d")
+            F.max(_greatest([F.when(~F.col(f"_obs_{c}"), F.abs(F.col(c) - F.col(f"_prev_{c}"))).otherwise(F.lit(0.0))
+                             for c in order])).alias("d")
         ).first()["d"]
         if change is not None and change < threshold:
             break
