@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from daypanel.functions.columns import bin_by_edge_array
 from daypanel.operators.ranks import average_ranks, exact_quantiles
+from daypanel.session import checkpoint_dir
 
 # Quantile probabilities whose values become class edges (duplicates removed).
 QUANTILE_CLASS_PROBS = [0.0, 0.1, 0.2, 0.3, 0.4, 0.55, 0.6, 0.7, 0.8, 0.9, 1.0]
@@ -103,42 +104,55 @@ def spearman_pairs(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     for a, b in wanted:
         for x in (a, b):
             combos.setdefault((x, need(a, b)), len(combos))
+    # Wide expressions are written as one SQL string each: one parse instead of thousands of
+    # small column objects built one by one from Python.
+    def q(name: str) -> str:
+        return "`" + name.replace("`", "``") + "`"
+
     cells = []
     for (x, req), k in combos.items():
-        ok = F.lit(True)
-        for r in req + (x,):
-            ok = ok & F.col(r).isNotNull()
-        cells.append(F.when(ok, F.struct(F.lit(k).alias("combo"), F.col(x).cast("double").alias("v"))))
-    long = df.select(*keys, F.explode(F.filter(F.array(*cells), lambda s: s.isNotNull())).alias("c")).select(
-        *keys, "c.combo", "c.v"
-    )
+        ok = " AND ".join(f"{q(r)} IS NOT NULL" for r in (*req, x))
+        cells.append(f"CASE WHEN {ok} THEN named_struct('combo', {k}, 'v', CAST({q(x)} AS DOUBLE)) END")
+    exploded = F.expr(f"explode(filter(array({', '.join(cells)}), s -> s IS NOT NULL))")
+    long = df.select(*keys, exploded.alias("c")).select(*keys, "c.combo", "c.v")
+    # The long table is read three times below; writing it once keeps the plans short.
+    checkpoint_dir(df.sparkSession)
+    long = long.checkpoint(eager=True)
     ranks = average_ranks(long, ["combo"], "v", "rank")
     ranked = long.join(ranks.select("combo", "v", "rank"), ["combo", "v"])
     wide = ranked.groupBy(*keys).pivot("combo", list(range(len(combos)))).agg(F.first("rank"))
-    aggs = []
     pair_list = []
+    cells = []
     for a, b in wanted:
-        ka, kb = str(combos[(a, need(a, b))]), str(combos[(b, need(a, b))])
-        both = F.col(ka).isNotNull() & F.col(kb).isNotNull()
-        ra, rb = F.when(both, F.col(ka)), F.when(both, F.col(kb))
-        p = len(pair_list)
+        ka, kb = combos[(a, need(a, b))], combos[(b, need(a, b))]
+        cells.append(f"CASE WHEN `{ka}` IS NOT NULL AND `{kb}` IS NOT NULL "
+                     f"THEN named_struct('p', {len(pair_list)}, 'ra', `{ka}`, 'rb', `{kb}`) END")
         pair_list.append((a, b))
-        aggs += [
-            F.count(ra).alias(f"n{p}"),
-            F.covar_samp(ra, rb).alias(f"c{p}"),
-            F.stddev_samp(ra).alias(f"sa{p}"),
-            F.stddev_samp(rb).alias(f"sb{p}"),
-        ]
-    stats = wide.agg(*aggs)
-    rows = []
-    for p, (a, b) in enumerate(pair_list):
-        n, c, sa, sb = F.col(f"n{p}"), F.col(f"c{p}"), F.col(f"sa{p}"), F.col(f"sb{p}")
-        rho = F.when((n < 2) | (sa == 0) | (sb == 0) | sa.isNull() | sb.isNull(), F.lit(None).cast("double")).otherwise(
-            c / (sa * sb)
+    # One row per (day, pair) with both ranks; a grouped aggregate per pair gives the Pearson terms.
+    pairs_long = wide.select(F.expr(f"explode(filter(array({', '.join(cells)}), s -> s IS NOT NULL))").alias("x")).select("x.*")
+    per_pair = pairs_long.groupBy("p").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("ra", "rb").alias("c"),
+        F.stddev_samp("ra").alias("sa"), F.stddev_samp("rb").alias("sb"),
+    )
+    names = spark_pairs_frame(df, pair_list)
+    stats = names.join(per_pair, "p", "left")
+    n = F.coalesce(F.col("n"), F.lit(0))
+    c, sa, sb = F.col("c"), F.col("sa"), F.col("sb")
+    rho = F.when((n < 2) | sa.isNull() | sb.isNull() | (sa == 0) | (sb == 0), F.lit(None).cast("double")).otherwise(
+        c / (sa * sb)
+    )
+    rho = F.when(F.col("column_a") == F.col("column_b"), F.when(rho.isNotNull(), F.lit(1.0))).otherwise(rho)
+    out = stats.select("column_a", "column_b", n.cast("long").alias("n_pairs"), rho.alias("rho"))
+    if pairs is None:
+        mirrored = out.filter(F.col("column_a") != F.col("column_b")).select(
+            F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "n_pairs", "rho"
         )
-        if a == b:
-            rho = F.when(rho.isNotNull(), F.lit(1.0))
-        rows.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), n.cast("long").alias("n_pairs"), rho.alias("rho")))
-        if a != b and pairs is None:
-            rows.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), n.cast("long").alias("n_pairs"), rho.alias("rho")))
-    return stats.select(F.inline(F.array(*rows)))
+        out = out.unionByName(mirrored)
+    return out
+
+
+def spark_pairs_frame(df: DataFrame, pair_list: list[tuple[str, str]]) -> DataFrame:
+    """A small table ``(p, column_a, column_b)`` naming each computed pair."""
+    return df.sparkSession.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(pair_list)], "p int, column_a string, column_b string"
+    )
