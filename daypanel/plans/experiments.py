@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from daypanel.operators import metrics as m
 from daypanel.operators.models import fold_column, holdout_split
 from daypanel.operators.recurrent import LSTMConfig, fit_lstm
+from daypanel.operators.search import cross_validate
 from daypanel.plans import mood, panel, training
 from daypanel.presets import TRAINING_FEATURES
 from daypanel.session import run_folder
@@ -83,30 +84,41 @@ def logistic_baseline(spark: SparkSession, data_dir: str, seed: int = 42, out_di
     return _classify_baseline(spark, data_dir, lr, seed, out_dir, "logistic_baseline")
 
 
+def _parallelism(spark: SparkSession) -> int:
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def forest_random_search(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 5,
                          out_dir: str | None = None) -> DataFrame:
-    """Five seeded draws of forest size and depth, scored by 5-fold accuracy on the baseline train split."""
+    """Five seeded draws of forest size and depth, scored by 5-fold accuracy on the baseline train split.
+
+    The best draw is refitted on the whole train split and its test accuracy written
+    beside the search (``best_on_test``).
+    """
+    folder = out_dir or run_folder(spark, "forest_random_search")
     data, names = labelled_pivot(spark, data_dir)
     split = holdout_split(data, KEYS, 0.2, seed)
-    train = fold_column(split.filter(F.col("split") == "train"), KEYS, folds, seed)
     prep = Pipeline(stages=[StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep"),
-                            VectorAssembler(inputCols=names, outputCol="features")]).fit(train)
-    train = prep.transform(train).select("y", "features", "fold").persist()
+                            VectorAssembler(inputCols=names, outputCol="features")]).fit(split.filter(F.col("split") == "train"))
+    prepared = prep.transform(split).select(F.xxhash64(*KEYS).alias("_rk"), "y", "features", "split", *KEYS)
+    train = fold_column(prepared.filter(F.col("split") == "train"), KEYS, folds, seed).persist()
     rng = random.Random(seed)
-    draws = [(rng.randint(50, 499), min(30, rng.randint(20, 99))) for _ in range(5)]
-    rows = []
-    for i, (trees, depth) in enumerate(draws, start=1):
-        accs = []
-        for f in range(folds):
-            fit = train.filter(F.col("fold") != f)
-            rf = RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed)
-            pred = rf.fit(fit).transform(train.filter(F.col("fold") == f))
-            accs.append(pred.agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0])
-        rows.append((i, trees, depth, float(sum(accs) / len(accs))))
-    train.unpersist()
+    draws = [{"draw": i, "n_trees": rng.randint(50, 499), "max_depth": min(30, rng.randint(20, 99))} for i in range(1, 6)]
+
+    def make(s: dict, n: int, sd: int):
+        return RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=n, maxDepth=s["max_depth"], seed=sd)
+
+    scored = cross_validate(draws, make, train, "y", folds, None, "classification", seed, _parallelism(spark))
+    rows = [(r["draw"], r["n_trees"], r["max_depth"], r["mean_cv_score"]) for r in scored]
     df = spark.createDataFrame(rows, "draw int, n_trees int, max_depth int, mean_cv_accuracy double")
-    best = m.best_per_group(df.withColumn("_g", F.lit(0)), ["_g"], "mean_cv_accuracy", ["draw"]).drop("_g")
-    return best
+    marked = m.best_per_group(df.withColumn("_g", F.lit(0)), ["_g"], "mean_cv_accuracy", ["draw"]).drop("_g")
+    best = marked.filter("is_best").first()
+    model = make({"max_depth": best["max_depth"]}, best["n_trees"], seed).fit(train)
+    test = prepared.filter(F.col("split") == "test")
+    acc = model.transform(test).agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
+    sinks.write_table(spark.createDataFrame([(best["draw"], acc)], "draw int, test_accuracy double"), f"{folder}/best_on_test")
+    train.unpersist()
+    return marked
 
 
 # ---------------------------------------------------------------- forests on the tabular set
@@ -169,47 +181,50 @@ def _write_importances(spark: SparkSession, model, path: str) -> None:
 
 def forest_grid_search(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 5,
                        out_dir: str | None = None) -> DataFrame:
-    """Five-fold grid search of forest settings on the tabular train split, for both tasks."""
+    """Five-fold grid search of forest settings on the tabular train split, for both tasks.
+
+    Regression: trees 100-300 by depth 1-5, scored by R². Classification: trees 200, 300,
+    500 by features per split by depth 4-8 by impurity, scored by accuracy. The best
+    setting of each task is refitted on the whole train split and scored on test
+    (``best_on_test``).
+    """
     folder = out_dir or run_folder(spark, "forest_grid_search")
     split = _tabular_split(spark, data_dir, seed)
     split = VectorAssembler(inputCols=TABULAR_FEATURES, outputCol="features").transform(split)
+    split = split.withColumn("_rk", F.xxhash64(*KEYS))
     train = fold_column(split.filter(F.col("split") == "train"), KEYS, folds, seed).persist()
     test = split.filter(F.col("split") == "test")
-    rows = []
-    for trees in (100, 150, 200, 250, 300):
-        for depth in range(1, 6):
-            scores = []
-            for f in range(folds):
-                est = RandomForestRegressor(labelCol="average_mood", numTrees=trees, maxDepth=depth, seed=seed)
-                pred = est.fit(train.filter(F.col("fold") != f)).transform(train.filter(F.col("fold") == f))
-                scores.append(m.regression_summary(pred, "average_mood", "prediction").first()["r2"])
-            rows.append(("regression", trees, depth, None, None, float(sum(scores) / folds)))
-    cls = train.filter(F.col("mood_class").isNotNull()).withColumn("y", F.col("mood_class") - 1).persist()
-    strategies = {"sqrt": "sqrt", "log2": "log2", "all": "all"}
-    for trees in (200, 300, 500):
-        for feats, strategy in strategies.items():
-            for depth in range(4, 9):
-                for crit in ("gini", "entropy"):
-                    accs = []
-                    for f in range(folds):
-                        est = RandomForestClassifier(labelCol="y", numTrees=trees, maxDepth=depth, impurity=crit,
-                                                     featureSubsetStrategy=strategy, seed=seed)
-                        pred = est.fit(cls.filter(F.col("fold") != f)).transform(cls.filter(F.col("fold") == f))
-                        accs.append(pred.agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0])
-                    rows.append(("classification", trees, depth, feats, crit, float(sum(accs) / folds)))
+    par = _parallelism(spark)
+
+    def make_reg(s: dict, n: int, sd: int):
+        return RandomForestRegressor(labelCol="average_mood", numTrees=n, maxDepth=s["max_depth"], seed=sd)
+
+    reg = cross_validate([{"max_depth": d} for d in range(1, 6)], make_reg, train, "average_mood", folds,
+                         [100, 150, 200, 250, 300], "regression", seed, par)
+    rows = [("regression", r["n_trees"], r["max_depth"], None, None, r["mean_cv_score"]) for r in reg]
+    cls = train.filter(F.col("mood_class").isNotNull()).withColumn("y", (F.col("mood_class") - 1).cast("double")).persist()
+
+    def make_cls(s: dict, n: int, sd: int):
+        return RandomForestClassifier(labelCol="y", numTrees=n, maxDepth=s["max_depth"], impurity=s["criterion"],
+                                      featureSubsetStrategy=s["max_features"], seed=sd)
+
+    settings = [{"max_features": feats, "max_depth": d, "criterion": crit}
+                for feats in ("sqrt", "log2", "all") for d in range(4, 9) for crit in ("gini", "entropy")]
+    clf = cross_validate(settings, make_cls, cls, "y", folds, [200, 300, 500], "classification", seed, par)
+    rows += [("classification", r["n_trees"], r["max_depth"], r["max_features"], r["criterion"], r["mean_cv_score"]) for r in clf]
     df = spark.createDataFrame(rows, "task string, n_trees int, max_depth int, max_features string, criterion string, mean_cv_score double")
     marked = m.best_per_group(df, ["task"], "mean_cv_score", ["n_trees", "max_depth", "max_features", "criterion"])
     best = {r["task"]: r for r in marked.filter("is_best").collect()}
     refit = []
     if "regression" in best:
         b = best["regression"]
-        model = RandomForestRegressor(labelCol="average_mood", numTrees=b["n_trees"], maxDepth=b["max_depth"], seed=seed).fit(train)
+        model = make_reg({"max_depth": b["max_depth"]}, b["n_trees"], seed).fit(train)
         refit.append(("regression", "r2", m.regression_summary(model.transform(test), "average_mood", "prediction").first()["r2"]))
     if "classification" in best:
         b = best["classification"]
-        model = RandomForestClassifier(labelCol="y", numTrees=b["n_trees"], maxDepth=b["max_depth"], impurity=b["criterion"],
-                                       featureSubsetStrategy=b["max_features"], seed=seed).fit(cls)
-        t = test.filter(F.col("mood_class").isNotNull()).withColumn("y", F.col("mood_class") - 1)
+        model = make_cls({"max_depth": b["max_depth"], "criterion": b["criterion"], "max_features": b["max_features"]},
+                         b["n_trees"], seed).fit(cls)
+        t = test.filter(F.col("mood_class").isNotNull()).withColumn("y", (F.col("mood_class") - 1).cast("double"))
         refit.append(("classification", "accuracy",
                       model.transform(t).agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]))
     sinks.write_table(spark.createDataFrame(refit, "task string, metric string, test_score double"), f"{folder}/best_on_test")
