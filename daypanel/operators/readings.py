@@ -6,10 +6,10 @@ whose predicates reach the Parquet scan where they can.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daypanel.functions.columns import day_of, is_app_variable, is_valid_reading
+from daypanel.functions.columns import clock_code, day_of, is_app_variable, is_valid_reading
 from daypanel.presets import APP_PREFIX, LARGE_SECONDS
 
 READING_COLUMNS = ["row_no", "id", "time", "variable", "value"]
@@ -66,9 +66,6 @@ def usage_intervals(readings: DataFrame, prefix: str = APP_PREFIX) -> DataFrame:
     value ends before the start. Numbering is per (id, date) by start code, time, row_no:
     the window partitions by participant and day, which bounds each partition to one day.
     """
-    from daypanel.functions.columns import clock_code
-    from pyspark.sql import Window
-
     apps = readings.filter(is_app_variable("variable", prefix) & F.col("value").isNotNull())
     end_ts = F.col("time") + F.make_dt_interval(secs=F.col("value"))
     with_codes = apps.select(

@@ -11,7 +11,7 @@ from daypanel.operators.readings import drop_invalid_readings
 from daypanel.presets import PanelSpec, spec_from_frame
 from daypanel.sources.tables import read_readings, read_specs
 
-# SQL building block for the reference queries: the log with NaN read as NULL.
+# SQL building block for the expected-result queries: the log with NaN read as NULL.
 CLEAN_READINGS_SQL = """
 SELECT row_no, id, time, variable,
        CASE WHEN isnan(value) THEN NULL ELSE value END AS value

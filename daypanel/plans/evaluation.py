@@ -93,6 +93,35 @@ FROM l JOIN (
 GROUP BY l.run_id, l.split, t.task
 """
 
+RUN_METRICS_LOG_SQL = f"""
+WITH reg AS ({REGRESSION_METRICS_SQL}),
+tol AS ({TOLERANCE_ACCURACY_SQL}),
+acc AS ({CLASSIFICATION_ACCURACY_SQL}),
+rep AS ({CLASSIFICATION_REPORT_SQL}),
+loss AS ({MEAN_TEST_LOSS_SQL}),
+p AS ({_PRED_SQL}),
+mm AS (SELECT run_id, split, model FROM (
+         SELECT run_id, split, model, row_number() OVER (PARTITION BY run_id, split ORDER BY count(*) DESC, model) AS r
+         FROM p GROUP BY run_id, split, model) x WHERE r = 1),
+tt AS (SELECT run_id, split, task FROM (
+         SELECT run_id, split, task, row_number() OVER (PARTITION BY run_id, split ORDER BY count(*) DESC, task) AS r
+         FROM p GROUP BY run_id, split, task) x WHERE r = 1),
+long AS (
+  SELECT run_id, split, 'mse' AS metric, mse AS value FROM reg
+  UNION ALL SELECT run_id, split, 'rmse', rmse FROM reg
+  UNION ALL SELECT run_id, split, 'mae', mae FROM reg
+  UNION ALL SELECT run_id, split, 'r2', r2 FROM reg
+  UNION ALL SELECT run_id, split, 'mape', mape FROM reg
+  UNION ALL SELECT run_id, split, 'within_0_1', within_0_1 FROM tol
+  UNION ALL SELECT run_id, split, 'accuracy', accuracy FROM acc
+  UNION ALL SELECT run_id, split, 'macro_f1', f1 FROM rep WHERE row_name = 'macro avg'
+  UNION ALL SELECT run_id, split, 'weighted_f1', f1 FROM rep WHERE row_name = 'weighted avg'
+  UNION ALL SELECT run_id, split, 'loss', loss FROM loss)
+SELECT l.run_id, l.split, mm.model, tt.task, l.metric, CAST(l.value AS DOUBLE) AS value
+FROM long l JOIN mm USING (run_id, split) JOIN tt USING (run_id, split)
+WHERE l.value IS NOT NULL
+"""
+
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_predictions(spark, data_dir).distinct()

@@ -15,7 +15,7 @@ from daypanel.operators.profile import histogram
 from daypanel.operators.runs import keep_long_runs, segment_runs, sliding_sequences, trailing_mean
 from daypanel.plans.common import panels
 from daypanel.presets import COMPOSITES, DROPPED_TOTALS, IMPUTED_COLUMNS, MOOD_CLASS_EDGES, TARGET_COLUMN, TRAINING_FEATURES
-from daypanel.session import run_folder
+from daypanel.session import checkpoint_dir, run_folder
 from daypanel.sources import sinks
 
 KEYS = ["id", "date"]
@@ -84,7 +84,6 @@ def imputation_comparison(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def _composite_run_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = panels(spark, data_dir)
     filled = _imputed_iterative(spark, data_dir)
     return combine_features(filled, COMPOSITES, DROPPED_TOTALS).withColumn(
         "mood_class", bin_by_edges(TARGET_COLUMN, MOOD_CLASS_EDGES)
@@ -154,6 +153,7 @@ def mood_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kraskov mutual information of each training feature with daily mean mood."""
+    checkpoint_dir(spark)
     t = scaled_temporal_set(spark, data_dir).checkpoint(eager=True)
     return _mi(t, TRAINING_FEATURES, TARGET_COLUMN, KEYS, k=3)
 

@@ -74,7 +74,7 @@ DISCOVERED_SUM_VARIABLES = [
     "appCat.weather",
 ]
 
-# Largest spec the driver accepts: a spec is a short list of declared variables.
+# Largest spec collected to the Spark driver: a spec is a short list of declared variables.
 MAX_SPEC_ROWS = 10_000
 
 

@@ -134,7 +134,7 @@ def test_lstm_gradients_match_finite_differences(task, out):
 
 
 def python_parse(line: str):
-    """Reference parse of one export line with the csv module, following the file format."""
+    """Independent parse of one export line with the csv module, following the file format."""
     text = line[1:] if line.startswith("﻿") else line
     text = text.rstrip("\r")
     if text.strip() == "":

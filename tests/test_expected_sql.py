@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB, on clean and on odd data."""
+"""Every job that has expected-result SQL gives the same rows as DuckDB, on clean and on odd data."""
 
 from __future__ import annotations
 
@@ -53,12 +53,14 @@ CASES = [
     (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     (evaluation.classification_report, evaluation.CLASSIFICATION_REPORT_SQL),
     (evaluation.mean_test_loss, evaluation.MEAN_TEST_LOSS_SQL),
+    (evaluation.run_metrics_long, evaluation.RUN_METRICS_LOG_SQL),
+    (evaluation.run_metrics_log, evaluation.RUN_METRICS_LOG_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     got = job(spark, data_dir).toPandas()
     want = duckdb_frame(data_dir, sql)
