@@ -11,13 +11,14 @@ import json
 import random
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.operators import metrics as m
+from daypanel.operators.models import ForestClassifier as RandomForestClassifier
+from daypanel.operators.models import ForestRegressor as RandomForestRegressor
 from daypanel.operators.models import fold_column, holdout_split
 from daypanel.operators.recurrent import LSTMConfig, fit_lstm
 from daypanel.operators.search import cross_validate
