@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daypanel.functions.columns import day_of
 from daypanel.operators import profile as prof
-from daypanel.operators.runs import daily_target, keep_long_runs, segment_runs
+from daypanel.operators.runs import daily_target, segment_runs
 from daypanel.plans.cleaning import undeclared_variables
 from daypanel.plans.common import CLEAN_READINGS_SQL
 from daypanel.session import run_folder
