@@ -179,3 +179,21 @@ def test_report_never_predicted_class_is_zero(spark):
     rep = {r["row_name"]: r for r in m.classification_report(m.confusion_counts(df, ["g"]), ["g"]).collect()}
     assert rep["2"]["precision"] == 0.0 and rep["2"]["f1"] == 0.0 and rep["2"]["support"] == 1
     assert rep["macro avg"]["support"] == 2
+
+
+def test_csv_event_log_reader_reads_missing_values_as_null(spark, tmp_path):
+    # Made-up export rows for the test.
+    path = tmp_path / "log.csv"
+    path.write_text(
+        '"","id","time","variable","value"\n'
+        '"1","P1","2031-03-01 10:00:00.250","mood",NA\n'
+        '"2","P1","2031-03-01T11:00:00","mood",\n'
+        '"3","P1","2031-03-01 12:00:00","mood",NaN\n'
+        '"4","P1","2031-03-01 13:00:00","mood",1\n'
+    )
+    from daypanel.sources.tables import read_event_log_csv
+
+    rows = read_event_log_csv(spark, str(path)).orderBy("row_no").collect()
+    assert [r["value"] for r in rows] == [None, None, None, 1.0]
+    assert rows[0]["time"] == dt.datetime(2031, 3, 1, 10, 0, 0, 250000)
+    assert rows[1]["time"] == dt.datetime(2031, 3, 1, 11, 0, 0)
