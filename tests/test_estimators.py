@@ -205,3 +205,38 @@ def test_export_copies_count_once(spark):
     valid, _ = split_valid(parse_lines(distinct_lines(df)))
     assert valid.count() == 1
     assert valid.select(F.col("time")).first()[0] == dt.datetime(2031, 3, 1, 10, 0)
+
+
+def test_nested_forest_scores_equal_union_of_increments(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    from daypanel.operators.models import ForestClassifier
+    from daypanel.operators.search import cross_validate
+
+    rng = np.random.default_rng(11)
+    n = 160
+    x1, x2 = rng.normal(size=n), rng.normal(size=n)
+    y = ((x1 + 0.5 * x2 + rng.normal(scale=0.5, size=n)) > 0).astype(float) + (x1 > 1).astype(float)
+    pdf = pd.DataFrame({"k": np.arange(n), "x1": x1, "x2": x2, "y": y, "fold": np.arange(n) % 2})
+    df = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(spark.createDataFrame(pdf))
+    df = df.withColumn("_rk", F.col("k").cast("long"))
+
+    def make(s, trees, seed):
+        return ForestClassifier(labelCol="y", numTrees=trees, maxDepth=s["max_depth"], seed=seed)
+
+    got = {r["n_trees"]: r["mean_cv_score"] for r in
+           cross_validate([{"max_depth": 3}], make, df, "y", 2, [3, 5], "classification", 42, 2)}
+    accs = {3: [], 5: []}
+    for f in range(2):
+        # The search trains each fold on one partition when it is small; forest bagging
+        # depends on the partitioning, so the check trains on the same layout.
+        tr, va = df.filter(F.col("fold") != f).coalesce(1), df.filter(F.col("fold") == f)
+        a = make({"max_depth": 3}, 3, 42).fit(tr).transform(va).orderBy("k").toPandas()
+        b = make({"max_depth": 3}, 2, 42 + 7919).fit(tr).transform(va).orderBy("k").toPandas()
+        raw_a = np.stack(a["rawPrediction"].map(lambda v: v.toArray()))
+        raw_b = np.stack(b["rawPrediction"].map(lambda v: v.toArray()))
+        accs[3].append(float(np.mean(raw_a.argmax(axis=1) == a["y"].to_numpy())))
+        accs[5].append(float(np.mean((raw_a + raw_b).argmax(axis=1) == a["y"].to_numpy())))
+        assert np.array_equal(raw_a.argmax(axis=1), a["prediction"].to_numpy())
+    assert got[3] == pytest.approx(np.mean(accs[3]))
+    assert got[5] == pytest.approx(np.mean(accs[5]))
