@@ -6,12 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.llm.decontaminate import find_benchmark_passages
+from daypanel.llm.language_model import score_texts
+from daypanel.llm.near_duplicates import near_duplicate_components
 from daypanel.llm.packing import pack
+from daypanel.llm.pseudonyms import pseudonymise
+from daypanel.llm.quality_model import score_quality, train
 from daypanel.llm.quality_rules import apply_quality_rules
-from daypanel.llm.secrets import find_secrets
+from daypanel.llm.repeats import find_repeats
+from daypanel.llm.secret_scan import find_secrets
 from daypanel.llm.shards import assign_shards
 from daypanel.sources.tables import table_path
 
+PSEUDONYM_KEY_CONF = "spark.daypanel.pseudonymKey"
+
 
 def table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name)).select(*columns)
@@ -86,3 +93,44 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "kept_share",
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the size of its shingle set and its near-duplicate component."""
+    return near_duplicate_components(table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every text, learnt from nine tenths of the documents."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    return score_texts(docs, "crc32(cast(cast(doc_id as string) as binary)) % 10 = 0")
+
+
+def private_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal values replaced; the key is a setting of the session."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    return pseudonymise(docs, spark.conf.get(PSEUDONYM_KEY_CONF, "daypanel"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 100 bytes and more of earlier text, and a digest of the rest."""
+    found = find_repeats(table(spark, data_dir, "documents", "doc_id", "text"))
+    n_bytes = F.octet_length("text").cast("long")
+    return found.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each text is good, learnt from the labels of two thirds of the documents."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    network = train(docs, table(spark, data_dir, "labels", "doc_id", "quality").where(~held_out))
+    scored = score_quality(docs, network)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
