@@ -15,17 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.llm.components import connected_components
+from daypanel.llm.key_filter import MAYBE, marked
 from daypanel.llm.shingles import WordHasher, mixed, shingle_sets
 from daypanel.llm.task_sums import summed_over_tasks
 from daypanel.llm.text import utf8
 from daypanel.session import checkpoint_dir
 
 SIMILAR_PERCENT = 80
-CELLS = 1 << 23
+CELLS = 1 << 22
+#: Prefix shingles that two similar sets share at least, by their sizes a and b.
+SHARED = "least(1 - (4 * {0} + 4) div 5, 1 - (4 * {1} + 4) div 5) + (4 * ({0} + {1}) + 8) div 9"
 SET_SCHEMA = "id long, n_shingles long, rare long, signature long, parity array<long>, prefix array<long>"
 SET_FIELDS = ["id", "n_shingles", "rare", "signature", "parity", "prefix"]
 #: Sets differing in d shingles differ in at most d parity bits; similar ones in a ninth of both sizes.
 CLOSE = "9 * (" + " + ".join(f"bit_count(l.parity[{k}] ^ r.parity[{k}])" for k in range(16)) + ") <= l.n + r.n"
+#: Similar sets have similar sizes.
+IN_REACH = "100 * least({0}, {1}) >= 80 * greatest({0}, {1})"
 
 
 def frequent_cells(texts: DataFrame) -> np.ndarray:
@@ -132,6 +137,8 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             verdicts.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
         return pa.array(verdicts, pa.bool_())
 
+    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    texts = marked(texts, "id", ends).where(MAYBE)
     a = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(b, "b").join(a, "a").where(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b")
@@ -160,9 +167,13 @@ def near_duplicate_components(docs: DataFrame, text: str = "text", key: str = "d
     groups = known.join(leads, ["signature", "n_shingles"])
     leads_only = groups.where("id = lead").dropDuplicates(["id"])
     shared = shared_prefixes(leads_only).checkpoint()
-    in_reach = "100 * least({0}, {1}) >= 80 * greatest({0}, {1})"
-    near = shared.where(in_reach.format("pivot_n", "n")).select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links = linked(near, texts).checkpoint()
+    near = shared.groupBy("pivot", "id", "pivot_n", "n").count()
+    # Some of a pair's shingles may have another pivot; pairs missed here are compared below.
+    near = near.where(f"{IN_REACH.format('pivot_n', 'n')} and 4 * count >= {SHARED.format('pivot_n', 'n')}").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+    outline = leads_only.select("id", "parity", F.col("n_shingles").alias("n"))
+    close = near.alias("p").join(outline.alias("l"), F.expr("p.a = l.id")).join(outline.alias("r"), F.expr(f"p.b = r.id and {CLOSE}"))
+    close = close.select("a", "b").checkpoint()
+    links = linked(close, texts).checkpoint()
     found = connected_components(links).checkpoint()
 
     members = shared.select("token", "id", "n").union(
@@ -172,9 +183,11 @@ def near_duplicate_components(docs: DataFrame, text: str = "text", key: str = "d
     mixed_tokens = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     apart = placed.join(mixed_tokens.select("token"), "token", "left_semi")
     apart = apart.join(leads_only.select("id", "parity"), "id").checkpoint()
-    other = apart.alias("l").join(apart.alias("r"), F.expr(f"l.token = r.token and l.id < r.id and l.component <> r.component and {CLOSE}"))
-    other = other.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct().join(near, ["a", "b"], "left_anti")
-    links = links.union(linked(other, texts))
+    other = apart.alias("l").join(apart.alias("r"), F.expr(f"l.token = r.token and l.id < r.id and l.component <> r.component and {IN_REACH.format('l.n', 'r.n')} and {CLOSE}"))
+    counted = other.groupBy(F.col("l.id").alias("a"), F.col("r.id").alias("b"), F.col("l.n").alias("n"), F.col("r.n").alias("m")).count()
+    enough = counted.where(f"count >= {SHARED.format('n', 'm')}").select("a", "b")
+    other = enough.join(close, ["a", "b"], "left_anti")
+    links = links.union(linked(other.checkpoint(), texts)).checkpoint()
 
     equal = groups.where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b"))
     found = connected_components(links.union(equal)).withColumnRenamed("id", key)
