@@ -1,13 +1,14 @@
 """Exact removal of repeated passages: suffix arrays over the parts of the corpus that may repeat.
 
 Every string of 100 bytes belongs to one piece of its document: the run of such strings that
-have the same smallest 36-byte hash. Equal strings therefore lie in pieces with an equal hash.
+have the same smallest hash of 20 bytes. Equal strings therefore lie in pieces with an equal hash.
 Pieces that are equal as a whole are settled by their hashes alone; only different pieces with
 the same smallest hash have their strings compared, in suffix arrays.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,19 +16,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daypanel.llm.key_filter import MAYBE, marked
 from daypanel.llm.shingles import BASE, LETTERS, mixed, powers
 from daypanel.llm.suffix_arrays import common_prefixes, suffix_array
 from daypanel.llm.text import ARROW_TYPES, utf8
 from daypanel.session import checkpoint_dir
 
 REPEAT = 100
-GRAM = 36
+GRAM = 20
 CHUNK_BYTES = 400_000
 SHARD_BYTES = 1_000_000
 PIECES = "low long, whole long, doc long, start int, n int, loops boolean"
 GRAMS = REPEAT - GRAM + 1  # in a string
 FOUND = "covered boolean, low long, doc long, start int, n int"
-SHARD_RESULT = "doc long, start int, n int, string binary"
+RUNS = "doc long, start int, n int"
+SHARD_RESULT = f"{RUNS}, low long, range int, docs array<long>, starts array<int>, strings binary"
+RANGES = 64  # that a split hash's strings are merged in, for each shard's worth of them
 
 
 def pieces_of(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
@@ -79,6 +83,7 @@ def pieces(docs: DataFrame) -> DataFrame:
 
 def batch_of(schema: str, columns: list) -> pa.RecordBatch:
     kinds = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "binary": pa.binary()}
+    kinds |= {"array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
     names, types = zip(*(field.split() for field in schema.split(", ")))
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(columns, types)], list(names))
 
@@ -92,7 +97,7 @@ def settled_and_open(found: DataFrame) -> DataFrame:
     dealt = found.repartition("low").sortWithinPartitions("low", "whole", "doc", "start")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: list | None = None  # the last row
+        before = place = None  # the last row's piece, and where it stands: a repeated row is no repeat
         lead: list | None = None  # the first piece of the last hash, while no other piece shares it
         for batch in batches:
             if not batch.num_rows:
@@ -116,6 +121,8 @@ def settled_and_open(found: DataFrame) -> DataFrame:
                 lead = None if opens[k] else [low[k], doc[k], start[k], n[k]]
             before = [low[-1], whole[-1]]
             told = same_piece | opens
+            told &= ~(same_piece & np.concatenate([[place == (doc[0], start[0])], (doc[1:] == doc[:-1]) & (start[1:] == start[:-1])]))
+            place = (doc[-1], start[-1])
             yield batch_of(FOUND, [same_piece[told], low[told], doc[told], start[told], n[told]])
 
     return dealt.mapInArrow(rows, FOUND)
@@ -124,7 +131,8 @@ def settled_and_open(found: DataFrame) -> DataFrame:
 def repeats_in_shard(shard: pa.Table) -> pa.Table:
     """Strings of the shard's pieces that begin earlier in another place, as runs (doc, start, n).
 
-    Where a hash has pieces in several shards, the strings first seen here come back with their bytes.
+    Where a hash has pieces in several shards, the strings first seen here come back too,
+    sorted and packed.
     """
     parts = shard["content"].to_pylist()
     data, sizes = b"".join(parts), np.array([len(p) for p in parts])
@@ -141,10 +149,33 @@ def repeats_in_shard(shard: pa.Table) -> pa.Table:
     lead = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
     later = (doc != doc[lead]) | (start != start[lead])
     covered_doc, covered_start, n = joined_runs(doc[later], start[later])
-    open_ = np.flatnonzero(first & shard["split"].to_numpy(zero_copy_only=False)[of])
-    strings = [None] * len(n) + [data[k : k + REPEAT] for k in order[open_]]
-    columns = [(covered_doc, doc), (covered_start, start), (n, np.ones(len(doc), np.int64))]
-    return pa.Table.from_batches([batch_of(SHARD_RESULT, [*(np.concatenate([a, b[open_]]) for a, b in columns), strings])])
+    runs = batch_of(SHARD_RESULT, [covered_doc, covered_start, n, *[[None] * len(n)] * 5])
+    split = shard["spread"].to_numpy(zero_copy_only=False)[of]
+    once = np.flatnonzero(first & (split > 0))
+    strings = np.array([data[k : k + REPEAT] for k in order[once]], f"S{REPEAT}")
+    low = shard["low"].to_numpy()[of[once]]
+    range_ = np.array([zlib.crc32(s) for s in strings.tolist()], np.int64) % np.maximum(split[once] * RANGES, 1).astype(np.int64)
+    by = np.lexsort((np.arange(len(once)), range_, low))  # the strings of a range stay sorted
+    cuts = np.flatnonzero(np.concatenate([[True], (np.diff(low[by]) != 0) | (np.diff(range_[by]) != 0)])[: len(by)])
+    lists = [np.split(x[by], cuts[1:]) if len(by) else [] for x in (doc[once], start[once], strings)]
+    gone = [None] * len(cuts)
+    packed = [low[by][cuts], range_[by][cuts], *lists[:2], [s.tobytes() for s in lists[2]]]
+    return pa.Table.from_batches([runs, batch_of(SHARD_RESULT, [gone, gone, gone, *packed])])
+
+
+def merged(parts: pa.Table) -> pa.Table:
+    """Strings that several shards have found: all but the earliest place of each, as runs."""
+    strings = [np.frombuffer(s.as_buffer(), f"S{REPEAT}") for s in parts["strings"]]
+    known = strings[0]
+    for more in strings[1:]:
+        at = np.searchsorted(known, more)
+        new = known[np.minimum(at, len(known) - 1)] != more
+        known = np.insert(known, at[new], more[new])
+    group = np.concatenate([np.searchsorted(known, s) for s in strings])
+    doc, start = (np.concatenate([x.values.to_numpy() for x in parts[c]]) for c in ("docs", "starts"))
+    by = np.lexsort((start, doc, group))
+    later = by[np.diff(group[by], prepend=-1) == 0]
+    return pa.Table.from_batches([batch_of(RUNS, [*joined_runs(doc[later], start[later])])])
 
 
 def joined_runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -184,33 +215,35 @@ def find_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Da
 
     Suffix arrays are built per shard of about a megabyte. All pieces with one smallest hash go
     to one shard, unless they alone are more than it holds: then they are dealt over several,
-    and the strings that each has found once are merged by ranges of their bytes.
+    and their sorted strings are merged by binary search, range by range.
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     known = texts.where("doc is not null")
     found = settled_and_open(pieces(known)).checkpoint()
     opened = found.where("not covered").groupBy("doc").agg(F.collect_list(F.struct("low", "start", "n")).alias("parts"))
-    parts = known.dropDuplicates(["doc"]).join(opened, "doc").select("doc", F.col("text").cast("binary").alias("text"), F.explode("parts").alias("p"))
+    parts = marked(known, "doc", opened.select("doc")).where(MAYBE).join(opened, "doc").select("doc", F.col("text").cast("binary").alias("text"), F.explode("parts").alias("p"))
     cut = parts.select("doc", "p.*", F.expr(f"substring(text, p.start + 1, p.n + {REPEAT - 1})").alias("content")).checkpoint()
     volume = cut.groupBy("low").agg(F.sum(F.length("content")).alias("bytes"))
     shards = (volume.agg(F.sum("bytes")).first()[0] or 0) // SHARD_BYTES + 1
     large = volume.where(F.col("bytes") > SHARD_BYTES).select("low", F.ceil(F.col("bytes") / SHARD_BYTES).alias("spread"))
     dealt = cut.join(large, "low", "left").withColumns(
         {
-            "split": F.col("spread").isNotNull(),
-            "shard": F.pmod(F.xxhash64("low", F.when(F.col("spread").isNotNull(), F.pmod(F.xxhash64("doc", "start"), "spread"))), F.lit(shards)),
+            "spread": F.coalesce("spread", F.lit(0)).cast("int"),
+            "shard": F.pmod(F.xxhash64("low", F.when(F.col("spread") > 0, F.pmod(F.xxhash64("doc", "start"), "spread"))), F.lit(shards)),
         }
     )
-    dealt = dealt.select("shard", "doc", "start", "split", "content")
+    dealt = dealt.select("shard", "low", "doc", "start", "spread", "content")
     judged = dealt.groupBy("shard").applyInArrow(repeats_in_shard, SHARD_RESULT).checkpoint()
-    strings = judged.where("string is not null").repartitionByRange("string")
-    leads = strings.groupBy("string").agg(F.min(F.struct("doc", "start")).alias("lead"))
-    merged = strings.join(leads, "string").where("struct(doc, start) > lead").select("doc", "start", "n")
+    later = judged.where("low is not null").groupBy("low", "range").applyInArrow(merged, RUNS)
 
     covered = found.where("covered").select("doc", "start", "n")
-    covered = covered.union(judged.where("string is null").select("doc", "start", "n")).union(merged)
+    covered = covered.union(judged.where("low is null").select("doc", "start", "n")).union(later).checkpoint()
     runs = covered.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     cut_out = F.arrow_udf(without_runs, "removed array<struct<start:int,end:int>>, kept binary")
-    kept = texts.join(runs, "doc", "left").select("doc", "text", cut_out("text", "runs").alias("cut"))
+    held = marked(texts, "doc", covered.select("doc"))
+    none = F.lit(None).cast("array<struct<start:int,n:int>>").alias("runs")
+    rows = held.where(MAYBE).join(runs, "doc", "left").select("doc", "text", "runs")
+    rows = rows.union(held.where(~F.col(MAYBE)).select("doc", "text", none))
+    kept = rows.select("doc", "text", cut_out("text", "runs").alias("cut"))
     return kept.select(F.col("doc").alias(key), "text", "cut.removed", "cut.kept")
