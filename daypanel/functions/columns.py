@@ -76,11 +76,11 @@ def bin_by_edge_array(x: str | Column, edges: Column) -> Column:
 
 
 def round_half_even_label(x: str | Column, step: float = 0.5) -> Column:
-    """Round to the nearest ``step`` with exact halves to even, as text with one decimal."""
+    """Round to the nearest ``step`` with exact halves to even, as text with the step's decimals, at least one."""
     x = _col(x)
     scale = 1.0 / step
     rounded = F.bround(x * F.lit(scale), 0) / F.lit(scale)
-    return F.format_string("%.1f", rounded)
+    return F.format_string(f"%.{max(1, len(f'{step:f}'.rstrip('0').partition('.')[2]))}f", rounded)
 
 
 def clock_code(ts: str | Column) -> Column:

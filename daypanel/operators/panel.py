@@ -69,36 +69,33 @@ def unpivot_columns(panel: DataFrame, keys: Sequence[str], columns: Sequence[str
     return long if keep_nulls else long.filter(F.col(value_column).isNotNull())
 
 
-def bounded_values(df: DataFrame, column: str, limit: int) -> list:
-    """Distinct values of a low-cardinality column, sorted; raises beyond ``limit`` values.
+def value_list(df: DataFrame, column: str) -> DataFrame:
+    """One row with ``_values``: the distinct non-null values of a column, sorted."""
+    return df.select(column).distinct().agg(F.array_sort(F.collect_list(column)).alias("_values"))
 
-    Used for names (variables, dates) that size a dense grid: the list is what gets shipped
-    to every task, so its size is checked before it is used.
+
+def dense_cells(cells: DataFrame, values: DataFrame, name: str, value: str, missing: Column) -> DataFrame:
+    """Per day of ``cells`` (id, date, name, value), a row for every listed name, ``missing`` where absent.
+
+    A day's cells are gathered into a map and read along the list, which sits in a one-row table:
+    neither the number of names nor their length enters the plan.
     """
-    rows = df.select(column).distinct().orderBy(column).take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct values of {column!r}; not a bounded name set")
-    return [r[0] for r in rows]
+    days = cells.groupBy("id", "date").agg(F.map_from_entries(F.collect_list(F.struct(name, value))).alias("_m"))
+    cell = F.transform(
+        "_values", lambda v: F.struct(v.alias(name), F.coalesce(F.try_element_at(F.col("_m"), v), missing).alias(value))
+    )
+    return days.crossJoin(values).select("id", "date", F.inline(cell))
 
 
-def daily_pivot_discovered(valid_readings: DataFrame, sum_variables: Sequence[str], target: str = "mood",
-                           max_variables: int = 1_000) -> DataFrame:
+def daily_pivot_discovered(valid_readings: DataFrame, sum_variables: Sequence[str], target: str = "mood") -> DataFrame:
     """Long-to-wide by discovery, returned in long form: listed variables summed, others averaged.
 
     Kept days are those with a non-null ``target`` value. Every variable seen anywhere in the
-    input gets a row for every kept day, 0 when the day has no value. The variable names are
-    discovered first (a bounded, checked list), then one ``groupBy(id, date)`` computes every
-    variable's day value at once, as a pivot does; the wide row is exploded back to long form.
+    input gets a row for every kept day, 0 when the day has no value.
     """
-    variables = bounded_values(valid_readings, "variable", max_variables)
-    summed = set(sum_variables)
     day = valid_readings.select("id", day_of("time").alias("date"), "variable", "value")
-    aggs = []
-    for i, v in enumerate(variables):
-        picked = F.when(F.col("variable") == F.lit(v), F.col("value"))
-        agg = F.sum(picked) if v in summed else F.avg(picked)
-        aggs.append(F.coalesce(agg, F.lit(0.0)).alias(f"v{i}"))
-    has_target = F.max(F.when((F.col("variable") == F.lit(target)) & F.col("value").isNotNull(), 1)).alias("has_target")
-    wide = day.groupBy("id", "date").agg(has_target, *aggs).filter(F.col("has_target") == 1)
-    cells = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(f"v{i}").alias("value")) for i, v in enumerate(variables)])
-    return wide.select("id", "date", F.inline(cells))
+    total = F.when(F.col("variable").isin(list(sum_variables)), F.sum("value")).otherwise(F.avg("value"))
+    cells = day.groupBy("id", "date", "variable").agg(total.alias("value"))
+    kept = cells.filter((F.col("variable") == target) & F.col("value").isNotNull()).select("id", "date")
+    values = value_list(valid_readings, "variable")
+    return dense_cells(cells.join(kept, ["id", "date"], "left_semi"), values, "variable", "value", F.lit(0.0))

@@ -15,12 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daypanel.functions.columns import day_of, is_app_variable
-from daypanel.operators.panel import bounded_values
+from daypanel.operators.panel import dense_cells, value_list
 from daypanel.operators.ranks import exact_quantiles
 from daypanel.presets import LARGE_SECONDS, SMALL_SECONDS
 
-# Longest list of distinct dates a dense grid may span (about 270 years of days).
-MAX_GRID_DATES = 100_000
 
 
 def dataset_summary(log: DataFrame) -> DataFrame:
@@ -145,36 +143,30 @@ def finish_threshold_audit(counts: DataFrame) -> DataFrame:
     )
 
 
-def coverage_matrix(log: DataFrame, max_variables: int = 1_000) -> DataFrame:
+def coverage_matrix(log: DataFrame) -> DataFrame:
     """Rows per (id, date, variable) over the full product of days and variables, 0 when absent."""
-    variables = bounded_values(log, "variable", max_variables)
-    day = log.select("id", day_of("time").alias("date"), "variable")
-    aggs = [F.count(F.when(F.col("variable") == F.lit(v), 1)).alias(f"v{i}") for i, v in enumerate(variables)]
-    wide = day.groupBy("id", "date").agg(*aggs)
-    cells = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(f"v{i}").cast("long").alias("n_readings"))
-                      for i, v in enumerate(variables)])
-    return wide.select("id", "date", F.inline(cells))
+    cells = log.groupBy("id", day_of("time").alias("date"), "variable").agg(F.count(F.lit(1)).alias("n_readings"))
+    return dense_cells(cells, value_list(log, "variable"), "variable", "n_readings", F.lit(0).cast("long"))
 
 
-def dense_daily(daily: DataFrame, entities: DataFrame, dates: list, value: str, fill) -> DataFrame:
+def dense_daily(daily: DataFrame, entities: DataFrame, dates: DataFrame, value: str, fill) -> DataFrame:
     """Every entity of ``entities`` by every date of ``dates``, with ``value`` or ``fill``.
 
-    Each entity's observed days are gathered into a map (at most ``len(dates)`` entries)
+    Each entity's observed days are gathered into a map (at most one entry per date)
     and read back along the date list, so the grid is built without a cross join.
     """
     per_entity = daily.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("date", value))).alias("_m"))
-    date_arr = F.lit(dates) if dates else F.array().cast("array<date>")
-    grid = entities.select("id").distinct().join(per_entity, "id", "left")
+    grid = entities.select("id").distinct().join(per_entity, "id", "left").crossJoin(dates)
     return grid.select(
         "id",
-        F.explode(F.transform(date_arr, lambda d: F.struct(
+        F.explode(F.transform("_values", lambda d: F.struct(
             d.alias("date"), F.coalesce(F.try_element_at(F.col("_m"), d).cast("double"), F.lit(fill)).alias(value)
         ))).alias("_c"),
     ).select("id", "_c.date", F.col(f"_c.{value}").alias(value))
 
 
-def observed_dates(df: DataFrame) -> list:
-    return bounded_values(df.select(day_of("time").alias("date")), "date", MAX_GRID_DATES)
+def observed_dates(df: DataFrame) -> DataFrame:
+    return value_list(df.select(day_of("time").alias("date")), "date")
 
 
 def daily_record_counts(log: DataFrame) -> DataFrame:

@@ -15,6 +15,12 @@ from daypanel.presets import APP_PREFIX, LARGE_SECONDS
 READING_COLUMNS = ["row_no", "id", "time", "variable", "value"]
 
 
+def clock_time(column: str) -> Column:
+    """``HH:mm:ss.SSSSSS`` of a wall-clock time, whatever the session's time zone."""
+    seconds = F.lpad(F.expr(f"extract(SECOND FROM {column})").cast("string"), 9, "0")
+    return F.concat(F.format_string("%02d:%02d:", F.hour(column), F.minute(column)), seconds)
+
+
 def derive_time_parts(readings: DataFrame) -> DataFrame:
     """Add the calendar date and the clock time ``HH:mm:ss.SSSSSS`` of each reading."""
     return readings.select(
@@ -22,7 +28,7 @@ def derive_time_parts(readings: DataFrame) -> DataFrame:
         "id",
         "time",
         day_of("time").alias("date"),
-        F.date_format("time", "HH:mm:ss.SSSSSS").alias("time_of_day"),
+        clock_time("time").alias("time_of_day"),
         "variable",
         "value",
     )

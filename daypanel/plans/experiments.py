@@ -36,9 +36,7 @@ TABULAR_FEATURES = [f"last_5day_{c}" for c in ["average_mood", *TRAINING_FEATURE
 def labelled_pivot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Today's discovered daily values as columns, with tomorrow's half-point mood label."""
     long = panel.daily_pivot_discovered(spark, data_dir)
-    from daypanel.operators.panel import bounded_values
-
-    variables = bounded_values(long, "variable", 1_000)
+    variables = [r[0] for r in long.select("variable").distinct().orderBy("variable").collect()]
     names = [f"f{i}" for i in range(len(variables))]
     # Variable names can differ only in case, so the day's values go through a map keyed by
     # the exact name rather than through pivoted (case-insensitive) column names.
@@ -236,8 +234,10 @@ def forest_grid_search(spark: SparkSession, data_dir: str, seed: int = 42, folds
 
 # ---------------------------------------------------------------- recurrent network on sequences
 
-def _sequence_split(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+def _sequence_split(spark: SparkSession, data_dir: str, seed: int, labelled: bool = False) -> DataFrame:
     seqs = training.mood_sequences(spark, data_dir).withColumn("_k", F.xxhash64("id", "date"))
+    if labelled:
+        seqs = seqs.filter(F.col("label_class").isNotNull())
     return holdout_split(seqs, KEYS, 0.25, seed)
 
 
@@ -300,8 +300,7 @@ def sequence_experiment(spark: SparkSession, data_dir: str, seed: int = 42, epoc
 def lstm_sweep(spark: SparkSession, data_dir: str, seed: int = 42, epochs: int = 80, out_dir: str | None = None) -> DataFrame:
     """Recurrent classifier for each hidden size (5, 15, 25) and depth (1, 2, 4) on one holdout."""
     folder = out_dir or run_folder(spark, "lstm_sweep")
-    split = _sequence_split(spark, data_dir, seed)
-    data = split.filter(F.col("label_class").isNotNull()).persist()
+    data = _sequence_split(spark, data_dir, seed, labelled=True).persist()
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
     rows = []
     for hidden in (5, 15, 25):

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field after the start of the line or a comma: a double-quoted field ("" escapes a
-# quote) followed by the next comma or the end, or else any run of non-comma characters.
-FIELD_PATTERN = r'(?:^|,)(\s*"(?:[^"]|"")*"\s*(?=,|$)|[^,]*)'
+# One CSV field after a comma: a double-quoted field ("" escapes a quote) followed by the next
+# comma or the end, or else any run of non-comma characters. Possessive quantifiers keep the
+# matcher from recursing, so a field may be of any length.
+FIELD_PATTERN = r',(\s*+"[^"]*+(?:""[^"]*+)*+"\s*+(?=,|$)|[^,]*+)'
 
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
@@ -44,7 +45,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # output, so later filters on the fields are not pushed below it and re-evaluated.
     step = step.select(
         "file_name", "line_no", "line",
-        F.explode(F.array(F.regexp_extract_all("_text", F.lit(FIELD_PATTERN), 1))).alias("_fields"),
+        F.explode(F.array(F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD_PATTERN), 1))).alias("_fields"),
     )
     for i in range(1, 6):
         step = step.withColumn(f"_raw{i}", _trim_ws(F.try_element_at(F.col("_fields"), F.lit(i))))
