@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.llm.task_sums import summed_over_tasks
-from daypanel.llm.text import utf8
+from daypanel.llm.text import sliced, utf8
 from daypanel.session import run_folder
 
 ORDERS = 6  # contexts of 0 to 5 preceding bytes
@@ -176,10 +176,6 @@ def word_index(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(blocks, INDEX)
 
 
-def sliced(batch: pa.RecordBatch, rows: int = 8192) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(k, rows) for k in range(0, batch.num_rows, rows))
-
-
 def fit(words: DataFrame) -> BitModel:
     """The model learnt from all words: each task runs through its own, then counts add up and weights average."""
 

@@ -18,7 +18,7 @@ from daypanel.llm.components import connected_components
 from daypanel.llm.key_filter import MAYBE, marked
 from daypanel.llm.shingles import WordHasher, mixed, shingle_sets
 from daypanel.llm.task_sums import summed_over_tasks
-from daypanel.llm.text import utf8
+from daypanel.llm.text import sliced, utf8
 from daypanel.session import checkpoint_dir
 
 SIMILAR_PERCENT = 80
@@ -42,7 +42,7 @@ def frequent_cells(texts: DataFrame) -> np.ndarray:
 
     def counts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         seen, hasher = np.zeros(CELLS, np.uint32), WordHasher()
-        for batch in batches:
+        for batch in (part for whole in batches for part in sliced(whole, 2000)):
             for shingles in shingle_sets(utf8(batch.column(0)), hasher):
                 seen[(shingles & np.uint64(CELLS - 1)).astype(np.int64)] += 1
         return seen
@@ -63,7 +63,7 @@ def prefixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot, hasher = np.unpackbits(late.value).astype(bool), WordHasher()
-        for batch in batches:
+        for batch in (part for whole in batches for part in sliced(whole, 2000)):
             sizes, rare, signatures, parities, first = [], [], [], [], []
             for shingles in shingle_sets(utf8(batch.column(1)), hasher):
                 n = len(shingles)

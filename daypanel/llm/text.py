@@ -30,6 +30,10 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return [b"" if t is None else t for t in texts.cast(pa.binary()).to_pylist()]
 
 
+def sliced(batch: pa.RecordBatch, rows: int = 8192) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(k, rows) for k in range(0, batch.num_rows, rows))
+
+
 def add_row_results(
     docs: DataFrame, text: str, fields: dict[str, str], rows: Callable[[pa.Array], Iterator[tuple]]
 ) -> DataFrame:
@@ -46,6 +50,7 @@ def add_row_results(
         return pa.StructArray.from_arrays(arrays, list(fields))
 
     found = F.arrow_udf(evaluate, "struct<" + ",".join(f"`{n}`:{t}" for n, t in fields.items()) + ">")
+    found = found.asNondeterministic()  # else a filter on a result would run it once more
     name = "_found"
     while name in docs.columns:
         name = f"_{name}"
