@@ -100,9 +100,12 @@ def find_benchmark_passages(
 
     def rows(texts: pa.Array) -> Iterator[tuple]:
         originals = utf8(texts)
-        flats = [t.translate(NORMAL) for t in originals]
-        words = [f.split() for f in flats]
-        joined = [f" {b' '.join(w).decode('latin-1')} " for w in words]
+        # Word lists take many times the memory of their text, so only one exists at a time.
+        joined, n_words = [], []
+        for original in originals:
+            words = original.translate(NORMAL).split()
+            n_words.append(len(words))
+            joined.append(f" {b' '.join(words).decode('latin-1')} ")
         matches: list[list[tuple[int, int]]] = [[] for _ in joined]
         items: list[set[str]] = [set() for _ in joined]
         for k, part in enumerate(parts):
@@ -116,7 +119,8 @@ def find_benchmark_passages(
                     matches[i].append((end + 1 - length, end))
                     items[i].update(of)
         for i, found in enumerate(matches):
-            spans, hit = located(originals[i], flats[i], joined[i], matched_runs(found)) if found else ([], 0)
-            yield len(words[i]), spans, hit, sorted(items[i])
+            flat = originals[i].translate(NORMAL) if found else b""
+            spans, hit = located(originals[i], flat, joined[i], matched_runs(found)) if found else ([], 0)
+            yield n_words[i], spans, hit, sorted(items[i])
 
     return add_row_results(docs, text, FOUND, rows)

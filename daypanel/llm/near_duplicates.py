@@ -23,6 +23,7 @@ from daypanel.session import checkpoint_dir
 
 SIMILAR_PERCENT = 80
 CELLS = 1 << 22
+PAIRS_AT_ONCE = 500  # whose texts are copied out of an Arrow batch together
 #: Prefix shingles that two similar sets share at least, by their sizes a and b.
 SHARED = "least(1 - (4 * {0} + 4) div 5, 1 - (4 * {1} + 4) div 5) + (4 * ({0} + {1}) + 8) div 9"
 SET_SCHEMA = "id long, n_shingles long, rare long, signature long, parity array<long>, prefix array<long>"
@@ -128,13 +129,14 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         known: dict[bytes, np.ndarray] = {}
         verdicts = []
-        for a, b in zip(utf8(left), utf8(right)):
-            if a not in known:
-                known.clear()  # pairs of one text stand together
-                known[a] = next(shingle_sets([a], hasher))
-            x, y = known[a], next(shingle_sets([b], hasher))
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            verdicts.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
+        for k in range(0, len(left), PAIRS_AT_ONCE):
+            for a, b in zip(utf8(left.slice(k, PAIRS_AT_ONCE)), utf8(right.slice(k, PAIRS_AT_ONCE))):
+                if a not in known:
+                    known.clear()  # pairs of one text stand together
+                    known[a] = next(shingle_sets([a], hasher))
+                x, y = known[a], next(shingle_sets([b], hasher))
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                verdicts.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
         return pa.array(verdicts, pa.bool_())
 
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
