@@ -73,9 +73,8 @@ def quantile_edges(df: DataFrame, column: str, probs: Sequence[float]) -> DataFr
     return q.select(F.array_sort(F.array_distinct(F.array(*[F.col(f"q_{i}") for i in range(len(probs))]))).alias("edges"))
 
 
-def bin_by_quantiles(df: DataFrame, column: str, probs: Sequence[float], out: str) -> DataFrame:
-    """Classes from edges at the column's own quantiles; every value inside gets a class."""
-    edges = quantile_edges(df, column, probs)
+def bin_by_quantiles(df: DataFrame, column: str, edges: DataFrame, out: str) -> DataFrame:
+    """Classes from the column's own ``quantile_edges``; every value inside gets a class."""
     return df.crossJoin(F.broadcast(edges)).withColumn(out, bin_by_edge_array(column, F.col("edges"))).drop("edges")
 
 

@@ -169,8 +169,10 @@ def observed_dates(df: DataFrame) -> DataFrame:
     return value_list(df.select(day_of("time").alias("date")), "date")
 
 
-def daily_record_counts(log: DataFrame) -> DataFrame:
-    counts = log.groupBy("id", day_of("time").alias("date")).agg(F.count(F.lit(1)).cast("double").alias("n_readings"))
+def daily_record_counts(log: DataFrame, variable: str | None = None) -> DataFrame:
+    """Readings, of one variable if named, per participant and date on which anyone has a reading."""
+    chosen = log if variable is None else log.where(F.col("variable") == variable)
+    counts = chosen.groupBy("id", day_of("time").alias("date")).agg(F.count(F.lit(1)).cast("double").alias("n_readings"))
     grid = dense_daily(counts, log, observed_dates(log), "n_readings", 0.0)
     return grid.withColumn("n_readings", F.col("n_readings").cast("long"))
 
@@ -228,3 +230,43 @@ def duplicate_groups(log: DataFrame, keys: Sequence[str] = ("id", "time", "varia
     ).filter(F.col("n_rows") > 1)
     identical = ((F.col("_n_values") == 0)) | ((F.col("_n_values") == F.col("n_rows")) & (F.col("n_distinct_values") == 1))
     return g.select(*keys, "n_rows", "n_distinct_values", "min_value", "max_value", identical.alias("identical"))
+
+
+def missing_periods(log: DataFrame, variable: str) -> DataFrame:
+    """Longest stretches of calendar days, within each participant's span, without a value of ``variable``."""
+    answered = F.count(F.when(F.col("variable") == variable, F.col("value"))) > 0
+    days = log.groupBy("id", day_of("time").alias("date")).agg(F.count(F.lit(1)).alias("n"), answered.alias("answered"))
+    person = Window.partitionBy("id")
+    until = F.coalesce(F.date_sub(F.lead("date").over(person.orderBy("date")), 1), F.col("date"))
+    spans = days.select("*", until.alias("until"), F.min("date").over(person).alias("lo"), F.max("date").over(person).alias("hi"))
+    # Each day with data also stands for the days without any that follow it.
+    calendar = spans.select("*", F.explode(F.sequence("date", "until")).alias("day")).where("not answered or day > date")
+    island = F.date_sub("day", F.row_number().over(person.orderBy("day")))
+    periods = calendar.withColumn("island", island).groupBy("id", "lo", "hi", "island").agg(
+        F.min("day").alias("period_start"),
+        F.max("day").alias("period_end"),
+        F.count(F.lit(1)).cast("int").alias("n_days"),
+        F.count_if(F.expr("day = date")).cast("int").alias("n_data_days"),
+        F.sum(F.expr("if(day = date, n, 0L)")).alias("n_readings"),
+    )
+    first, last = F.expr("period_start = lo"), F.expr("period_end = hi")
+    position = F.when(first & last, "whole").when(first, "leading").when(last, "trailing").otherwise("inner")
+    return periods.select("id", "period_start", "period_end", "n_days", "n_data_days", "n_readings", position.alias("position"))
+
+
+def error_sources(log: DataFrame, longest: float = 10_800.0) -> DataFrame:
+    """App durations that are missing, not positive or over ``longest`` seconds, per participant, variable and date."""
+    value = F.col("value")
+    bad = F.col("variable").startswith("appCat") & (value.isNull() | (value <= 0) | (value > longest))
+    cells = log.groupBy("id", "variable", day_of("time").alias("date")).agg(F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("e"))
+    members = {"participant": F.col("id"), "variable": F.col("variable"), "date": F.col("date").cast("string")}
+    pairs = F.array(*(F.struct(F.lit(d).alias("dimension"), m.alias("member")) for d, m in members.items()))
+    named = cells.select("variable", "n", "e", F.explode(pairs).alias("of"))
+    per_variable = named.groupBy("of", "variable").agg(F.sum("n").alias("n"), F.sum("e").alias("e"))
+    return per_variable.groupBy("of.dimension", "of.member").agg(
+        F.sum("n").alias("n_readings"),
+        F.sum("e").alias("n_errors"),
+        (100.0 * F.sum("e") / F.sum("n")).alias("pct_errors"),
+        F.count(F.lit(1)).alias("n_variables"),
+        F.count_if(F.col("e") > 0).alias("n_error_variables"),
+    )

@@ -127,6 +127,28 @@ def _tabular_split(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     return holdout_split(tab, KEYS, 0.25, seed)
 
 
+def _tuned_regressor(seed: int) -> RandomForestRegressor:
+    return RandomForestRegressor(labelCol="average_mood", numTrees=250, maxDepth=2, featureSubsetStrategy="all", seed=seed)
+
+
+def _tuned_classifier(seed: int) -> RandomForestClassifier:
+    return RandomForestClassifier(labelCol="y", numTrees=500, maxDepth=6, impurity="entropy",
+                                  featureSubsetStrategy="sqrt", seed=seed)
+
+
+def forest_feature_importances(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Impurity importances of the two tuned forests on the train split, rank 1 being the highest."""
+    split = VectorAssembler(inputCols=TABULAR_FEATURES, outputCol="features").transform(_tabular_split(spark, data_dir, seed))
+    train = split.filter(F.col("split") == "train").persist()
+    classes = train.filter(F.col("mood_class").isNotNull()).withColumn("y", F.col("mood_class") - 1)
+    rows = []
+    for task, forest, data in (("regression", _tuned_regressor(seed), train), ("classification", _tuned_classifier(seed), classes)):
+        ranked = _ranked_importances(forest.fit(data))
+        rows += [(task, feature, importance, rank) for rank, (feature, importance) in enumerate(ranked, 1)]
+    train.unpersist()
+    return spark.createDataFrame(rows, "task string, feature string, importance double, rank int")
+
+
 def forest_experiment(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Tuned and default forests for mood regression and class prediction; holdout metrics."""
     folder = out_dir or run_folder(spark, "forest_experiment")
@@ -135,7 +157,7 @@ def forest_experiment(spark: SparkSession, data_dir: str, seed: int = 42, out_di
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
     results = []
     reg_models = {
-        "tuned": RandomForestRegressor(labelCol="average_mood", numTrees=250, maxDepth=2, featureSubsetStrategy="all", seed=seed),
+        "tuned": _tuned_regressor(seed),
         "default": RandomForestRegressor(labelCol="average_mood", seed=seed),
     }
     for name, est in reg_models.items():
@@ -150,8 +172,7 @@ def forest_experiment(spark: SparkSession, data_dir: str, seed: int = 42, out_di
     cls_train = train.filter(F.col("mood_class").isNotNull()).withColumn("y", F.col("mood_class") - 1)
     cls_test = test.filter(F.col("mood_class").isNotNull()).withColumn("y", F.col("mood_class") - 1)
     cls_models = {
-        "tuned": RandomForestClassifier(labelCol="y", numTrees=500, maxDepth=6, impurity="entropy",
-                                        featureSubsetStrategy="sqrt", seed=seed),
+        "tuned": _tuned_classifier(seed),
         "default": RandomForestClassifier(labelCol="y", seed=seed),
     }
     for name, est in cls_models.items():
@@ -172,10 +193,12 @@ def forest_experiment(spark: SparkSession, data_dir: str, seed: int = 42, out_di
     )
 
 
+def _ranked_importances(model) -> list[tuple[str, float]]:
+    return sorted(zip(TABULAR_FEATURES, model.featureImportances.toArray().tolist()), key=lambda t: (-t[1], t[0]))
+
+
 def _write_importances(spark: SparkSession, model, path: str) -> None:
-    imp = model.featureImportances.toArray().tolist()
-    rows = sorted(zip(TABULAR_FEATURES, imp), key=lambda t: (-t[1], t[0]))
-    sinks.write_table(spark.createDataFrame(rows, "feature string, importance double"), path)
+    sinks.write_table(spark.createDataFrame(_ranked_importances(model), "feature string, importance double"), path)
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str, seed: int = 42, folds: int = 5,

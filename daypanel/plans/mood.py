@@ -14,6 +14,8 @@ from daypanel.operators.runs import daily_target, keep_long_runs, segment_runs
 from daypanel.operators.runs import trailing_mood_forecast as _trailing
 from daypanel.plans.common import CLEAN_READINGS_SQL, VALID_READINGS_SQL
 from daypanel.presets import MIN_RUN_DAYS, MOOD_CLASS_EDGES
+from daypanel.session import run_folder
+from daypanel.sources import sinks
 from daypanel.sources.tables import read_readings
 
 # Daily mean mood per participant and day, the base of every mood query below.
@@ -184,10 +186,15 @@ def class_counts_in_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quantile_mood_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long-run days classed by edges from the deciles (and 0.55) of their own mean mood."""
+def quantile_mood_classes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Long-run days classed by edges from the deciles (and 0.55) of their own mean mood.
+
+    The edges used are written to ``quantile_edges`` under ``out_dir`` (a new run folder by default).
+    """
+    path = f"{out_dir or run_folder(spark, 'quantile_mood_classes')}/quantile_edges"
     days = long_run_days(spark, data_dir).select("id", "date", "average_mood")
-    return feat.bin_by_quantiles(days, "average_mood", feat.QUANTILE_CLASS_PROBS, "quantile_class")
+    sinks.write_table(feat.quantile_edges(days, "average_mood", feat.QUANTILE_CLASS_PROBS), path)
+    return feat.bin_by_quantiles(days, "average_mood", spark.read.parquet(path), "quantile_class")
 
 
 def next_day_mood(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daypanel.functions.columns import is_valid_reading
@@ -112,6 +112,15 @@ FROM days d CROSS JOIN vars
 LEFT JOIN agg a ON a.id = d.id AND a.date = d.date AND a.variable = vars.variable
 """
 
+LAGGED_TARGET_FEATURES_SQL = f"""
+SELECT *,
+  max(average_mood) OVER (PARTITION BY id ORDER BY date
+    RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS mood_yesterday,
+  avg(average_mood) OVER (PARTITION BY id ORDER BY date
+    RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS mood_last_week
+FROM ({BUILD_DAILY_PANEL_SQL}) p
+"""
+
 PANEL_VALUE_COLUMNS = [
     "average_mood", "average_arousal", "average_valence", "average_activity",
     "total_screen", "total_sms", "total_calls", "total_built_in", "total_communication",
@@ -153,6 +162,16 @@ def capped_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ordered(p.capped, p.spec.columns)
 
 
+def lagged_target_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capped panel with yesterday's mood and the mean of the seven calendar days before."""
+    days = Window.partitionBy("id").orderBy(F.unix_date("date"))
+    return capped_panel(spark, data_dir).select(
+        "*",
+        F.max("average_mood").over(days.rangeBetween(-1, -1)).alias("mood_yesterday"),
+        F.avg("average_mood").over(days.rangeBetween(-7, -1)).alias("mood_last_week"),
+    )
+
+
 def complete_panel_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped panel days having the target and every mean feature."""
     p = panels(spark, data_dir)
@@ -219,4 +238,5 @@ def reload_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     p = panels(spark, data_dir)
     path = f"{out}/capped_panel_csv"
     sinks.write_indexed_csv(_ordered(p.capped, p.spec.columns), path)
-    return sinks.read_feature_table(spark, path).select("id", "date", *p.spec.columns)
+    types = {"id": "string", "date": "date"} | dict.fromkeys(p.spec.columns, "double")
+    return sinks.read_feature_table(spark, path, types).select("id", "date", *p.spec.columns)

@@ -249,3 +249,61 @@ def profile_event_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     finally:
         log.unpersist()
     return spark.read.parquet(f"{out}/variable_stats")
+
+
+DAILY_VARIABLE_COUNTS_SQL = """
+SELECT i.id, d.date, count(r.id) AS n_readings
+FROM (SELECT DISTINCT id FROM readings) i CROSS JOIN (SELECT DISTINCT CAST(time AS DATE) AS date FROM readings) d
+LEFT JOIN readings r ON r.id = i.id AND CAST(r.time AS DATE) = d.date AND r.variable = 'mood'
+GROUP BY i.id, d.date
+"""
+
+MISSING_MOOD_PERIODS_SQL = """
+WITH d AS (
+  SELECT id, CAST(time AS DATE) AS date, count(*) AS n, count(*) FILTER (WHERE variable = 'mood' AND NOT isnan(value)) AS moods
+  FROM readings GROUP BY ALL
+),
+s AS (SELECT id, min(date) AS lo, max(date) AS hi FROM d GROUP BY id),
+g AS (SELECT id, lo, hi, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM s),
+m AS (
+  SELECT g.*, d.n, g.date - CAST(row_number() OVER (PARTITION BY g.id ORDER BY g.date) AS INT) AS island
+  FROM g LEFT JOIN d ON d.id = g.id AND d.date = g.date WHERE coalesce(d.moods, 0) = 0
+)
+SELECT id, min(date) AS period_start, max(date) AS period_end, CAST(count(*) AS INT) AS n_days,
+  CAST(count(n) AS INT) AS n_data_days, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_readings,
+  CASE WHEN min(date) = lo AND max(date) = hi THEN 'whole' WHEN min(date) = lo THEN 'leading'
+       WHEN max(date) = hi THEN 'trailing' ELSE 'inner' END AS position
+FROM m GROUP BY id, lo, hi, island
+"""
+
+ERROR_SOURCE_REPORT_SQL = """
+WITH r AS (
+  SELECT id, variable, CAST(CAST(time AS DATE) AS VARCHAR) AS date,
+    starts_with(variable, 'appCat') AND (value IS NULL OR isnan(value) OR value <= 0 OR value > 10800) AS bad
+  FROM readings
+),
+m AS (
+  SELECT 'participant' AS dimension, id AS member, variable, bad FROM r
+  UNION ALL SELECT 'variable', variable, variable, bad FROM r
+  UNION ALL SELECT 'date', date, variable, bad FROM r
+)
+SELECT dimension, member, count(*) AS n_readings, count(*) FILTER (WHERE bad) AS n_errors,
+  100.0 * count(*) FILTER (WHERE bad) / count(*) AS pct_errors, count(DISTINCT variable) AS n_variables,
+  count(DISTINCT variable) FILTER (WHERE bad) AS n_error_variables
+FROM m GROUP BY dimension, member
+"""
+
+
+def daily_variable_counts(spark: SparkSession, data_dir: str, variable: str = "mood") -> DataFrame:
+    """Readings of one variable per participant and observed date, to see where its reports are missing."""
+    return prof.daily_record_counts(_log(spark, data_dir), variable)
+
+
+def missing_mood_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of days without a mood answer, and whether the phone still sent data on them."""
+    return prof.missing_periods(_log(spark, data_dir), "mood")
+
+
+def error_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid app durations by participant, by variable and by date, to find where they come from."""
+    return prof.error_sources(_log(spark, data_dir))

@@ -68,18 +68,17 @@ def write_indexed_csv(df: DataFrame, path: str) -> None:
      .write.mode("errorifexists").option("header", "true").csv(path))
 
 
-def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+def read_feature_table(spark: SparkSession, path: str, types: dict[str, str] | None = None) -> DataFrame:
     """Read a headed CSV with inferred types, dropping the unnamed index column.
 
-    Numeric columns that happen to hold only whole numbers are read as double, so a
-    feature column has one type whatever its values.
+    Numeric columns that happen to hold only whole numbers are read as double. ``types`` names
+    the type of columns whose text can mislead, such as ids with leading zeros or columns
+    without any value.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "true").csv(path)
-    unnamed = [c for c in raw.columns if c in ("", "_c0") or c.startswith("Unnamed")]
-    df = raw.drop(*unnamed)
-    casts = {
-        f.name: F.col(f.name).cast("double")
-        for f in df.schema.fields
-        if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DecimalType, T.FloatType))
-    }
-    return df.withColumns(casts) if casts else df
+    reader = spark.read.option("header", "true")
+    inferred = reader.option("inferSchema", "true").csv(path).schema
+    whole = (T.IntegerType, T.LongType, T.DecimalType, T.FloatType)
+    known = {f.name: "double" if isinstance(f.dataType, whole) else f.dataType.simpleString() for f in inferred} | (types or {})
+    schema = T.StructType([T.StructField(f.name, T.DataType.fromDDL(known[f.name])) for f in inferred])
+    df = reader.option("inferSchema", "false").schema(schema).csv(path)
+    return df.drop(*[c for c in df.columns if c in ("", "_c0") or c.startswith("Unnamed")])

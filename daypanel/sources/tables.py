@@ -83,6 +83,12 @@ def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, table_path(data_dir, "raw_log_lines"), RAW_LINES_SCHEMA)
 
 
+def read_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Printed training logs, one row per line."""
+    path = table_path(data_dir, "training_log_lines")
+    return _read(spark, path, T.StructType.fromDDL("log_name string, line_no bigint, line string"))
+
+
 def read_event_log_csv(spark: SparkSession, path: str) -> DataFrame:
     """An event log exported as CSV: unnamed index column, then ``id, time, variable, value``.
 

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["readings", "variable_specs", "predictions", "raw_log_lines"]
+TABLES = ["readings", "variable_specs", "predictions", "raw_log_lines", "training_log_lines"]
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from daypanel.plans import cleaning, evaluation, mood, panel, profile
+from daypanel.plans import cleaning, evaluation, mood, panel, profile, training_logs
 from tests.helpers import assert_same, duckdb_frame
 
 CASES = [
@@ -34,6 +34,12 @@ CASES = [
     (panel.daily_total_cap_audit, panel.DAILY_TOTAL_CAP_AUDIT_SQL),
     (panel.daily_pivot_discovered, panel.DAILY_PIVOT_DISCOVERED_SQL),
     (panel.reload_feature_table, panel.BUILD_DAILY_PANEL_SQL),
+    (panel.lagged_target_features, panel.LAGGED_TARGET_FEATURES_SQL),
+    (profile.daily_variable_counts, profile.DAILY_VARIABLE_COUNTS_SQL),
+    (profile.missing_mood_periods, profile.MISSING_MOOD_PERIODS_SQL),
+    (profile.error_source_report, profile.ERROR_SOURCE_REPORT_SQL),
+    (training_logs.train_loss_curve, training_logs.TRAIN_LOSS_CURVE_SQL),
+    (training_logs.compare_logged_settings, training_logs.COMPARE_LOGGED_SETTINGS_SQL),
     (profile.dataset_summary, profile.DATASET_SUMMARY_SQL),
     (profile.value_histograms, profile.VALUE_HISTOGRAMS_SQL),
     (profile.boxplot_stats, profile.BOXPLOT_STATS_SQL),
