@@ -21,13 +21,21 @@ from daypanel.sources.tables import read_raw_lines, read_readings
 from daypanel.sources.versions import read_current, table_exists, write_version
 
 
+def _append_lines(lines: DataFrame, path: str) -> None:
+    """Append the lines that the table does not hold yet."""
+    if table_exists(lines.sparkSession, path):
+        stored = lines.sparkSession.read.schema(lines.schema).parquet(path).select("file_name", "line_no")
+        lines = lines.join(stored, ["file_name", "line_no"], "left_anti").select(lines.columns)
+    sinks.append_table(lines, path)
+
+
 def ingest_lines(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFrame:
     """Parse the lines of files not taken before; append readings and quarantine; mark files done.
 
     Tables under ``state_dir``: ``event_log_exports`` (valid readings, appended),
     ``quarantine`` (invalid lines with a reason, appended) and ``done_files`` (file names
-    taken, appended last, so a crash before it leaves the files to be taken again and the
-    partly appended rows are recognised by their (file_name, line_no) on read).
+    taken, appended last: after a stop before it the files are taken again, and lines that
+    were stored already are not stored twice).
     Returns the valid readings of this call.
     """
     done_path = f"{state_dir}/done_files"
@@ -38,8 +46,8 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataF
     parsed = parse_lines(todo).persist()
     try:
         valid, bad = split_valid(parsed)
-        sinks.append_table(valid, f"{state_dir}/event_log_exports")
-        sinks.append_table(bad, f"{state_dir}/quarantine")
+        _append_lines(valid, f"{state_dir}/event_log_exports")
+        _append_lines(bad, f"{state_dir}/quarantine")
         files = todo.select("file_name").distinct().withColumn("done_at", F.localtimestamp())
         sinks.append_table(files, done_path)
         return valid

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from daypanel.plans import experiments, mood, training_logs
+import pytest
+
+from daypanel.plans import experiments, export, mood, training_logs
 from daypanel.sources import sinks
 
 
@@ -38,3 +40,23 @@ def test_importances_are_shares(spark, small_dir):
     assert len(found) == 22 and (found.importance >= 0).all()
     assert found.groupby("task").importance.sum().round(9).isin([0, 1]).all()
     assert found.groupby("task")["rank"].apply(list).map(lambda r: r == list(range(1, 12))).all()
+
+
+def test_stopped_ingest_stores_each_line_once(spark, monkeypatch, tmp_path):
+    texts = ['"1","P1","2031-03-01 10:00:00.000","mood",7', '"2","P1","2031-03-01 11:00:00.000","mood",8', "broken"]
+    lines = spark.createDataFrame([("a.csv", k, t) for k, t in enumerate(texts, 2)], "file_name string, line_no bigint, line string")
+    append = sinks.append_table
+
+    def stops(df, path):
+        if path.endswith("done_files"):
+            raise OSError("stopped")
+        append(df, path)
+
+    monkeypatch.setattr(sinks, "append_table", stops)
+    with pytest.raises(OSError):
+        export.ingest_lines(spark, lines, str(tmp_path))
+    monkeypatch.setattr(sinks, "append_table", append)
+    for _ in range(2):
+        export.ingest_lines(spark, lines, str(tmp_path))
+        assert spark.read.parquet(f"{tmp_path}/event_log_exports").count() == 2
+        assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 1
