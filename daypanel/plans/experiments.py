@@ -7,6 +7,7 @@ estimator takes a seed, so a rerun gives the same numbers.
 
 from __future__ import annotations
 
+import itertools
 import json
 import random
 
@@ -28,6 +29,17 @@ from daypanel.session import run_folder
 from daypanel.sources import sinks
 
 KEYS = ["id", "date"]
+
+
+def _stored(days: DataFrame, path: str) -> DataFrame:
+    """``days`` written once and read back, so that the jobs that follow do not compute them again.
+
+    Rows lie in key order, since a forest's samples depend on the order of its rows.
+    """
+    sinks.write_table(days.repartition(*KEYS).sortWithinPartitions(*KEYS), path)
+    return days.sparkSession.read.parquet(path)
+
+
 TABULAR_FEATURES = [f"last_5day_{c}" for c in ["average_mood", *TRAINING_FEATURES]]
 
 
@@ -96,35 +108,35 @@ def forest_random_search(spark: SparkSession, data_dir: str, seed: int = 42, fol
     """
     folder = out_dir or run_folder(spark, "forest_random_search")
     data, names = labelled_pivot(spark, data_dir)
-    split = holdout_split(data, KEYS, 0.2, seed)
+    split = holdout_split(_stored(data, f"{folder}/labelled_pivot"), KEYS, 0.2, seed)
     prep = Pipeline(stages=[StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep"),
                             VectorAssembler(inputCols=names, outputCol="features")]).fit(split.filter(F.col("split") == "train"))
-    prepared = prep.transform(split).select(F.xxhash64(*KEYS).alias("_rk"), "y", "features", "split", *KEYS)
-    train = fold_column(prepared.filter(F.col("split") == "train"), KEYS, folds, seed).persist()
+    prepared = fold_column(prep.transform(split), KEYS, folds, seed).select(*KEYS, "y", "features", "split", "fold")
+    prepared = _stored(prepared, f"{folder}/prepared")
+    train, test = prepared.filter(F.col("split") == "train"), prepared.filter(F.col("split") == "test")
     rng = random.Random(seed)
-    draws = [{"draw": i, "n_trees": rng.randint(50, 499), "max_depth": min(30, rng.randint(20, 99))} for i in range(1, 6)]
+    draws = [(rng.randint(50, 499), min(30, rng.randint(20, 99))) for _ in range(5)]
 
-    def make(s: dict, n: int, sd: int):
-        return RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=n, maxDepth=s["max_depth"], seed=sd)
+    def forest(n_trees: int, max_depth: int) -> RandomForestClassifier:
+        return RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=n_trees, maxDepth=max_depth, seed=seed)
 
-    scored = cross_validate(draws, make, train, "y", folds, None, "classification", seed, _parallelism(spark))
-    rows = [(r["draw"], r["n_trees"], r["max_depth"], r["mean_cv_score"]) for r in scored]
+    largest = {"largest": forest(max(n for n, _ in draws), max(d for _, d in draws))}
+    scores = cross_validate(largest, train, "y", draws, True, f"{folder}/forests", _parallelism(spark))
+    rows = [(i, n, d, scores["largest", n, d]) for i, (n, d) in enumerate(draws, 1)]
     df = spark.createDataFrame(rows, "draw int, n_trees int, max_depth int, mean_cv_accuracy double")
     marked = m.best_per_group(df.withColumn("_g", F.lit(0)), ["_g"], "mean_cv_accuracy", ["draw"]).drop("_g")
     best = marked.filter("is_best").first()
-    model = make({"max_depth": best["max_depth"]}, best["n_trees"], seed).fit(train)
-    test = prepared.filter(F.col("split") == "test")
-    acc = model.transform(test).agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
+    model = forest(best["n_trees"], best["max_depth"]).fit(train)
+    acc = m.accuracy(model.transform(test), [], "y").first()["accuracy"]
     sinks.write_table(spark.createDataFrame([(best["draw"], acc)], "draw int, test_accuracy double"), f"{folder}/best_on_test")
-    train.unpersist()
     return marked
 
 
 # ---------------------------------------------------------------- forests on the tabular set
 
-def _tabular_split(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    tab = training.scaled_tabular_set(spark, data_dir)
-    return holdout_split(tab, KEYS, 0.25, seed)
+def _tabular_split(spark: SparkSession, data_dir: str, seed: int, folder: str) -> DataFrame:
+    days = _stored(training.scaled_tabular_set(spark, data_dir), f"{folder}/tabular_scaled")
+    return holdout_split(days, KEYS, 0.25, seed)
 
 
 def _tuned_regressor(seed: int) -> RandomForestRegressor:
@@ -138,7 +150,8 @@ def _tuned_classifier(seed: int) -> RandomForestClassifier:
 
 def forest_feature_importances(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Impurity importances of the two tuned forests on the train split, rank 1 being the highest."""
-    split = VectorAssembler(inputCols=TABULAR_FEATURES, outputCol="features").transform(_tabular_split(spark, data_dir, seed))
+    days = _tabular_split(spark, data_dir, seed, run_folder(spark, "forest_feature_importances"))
+    split = VectorAssembler(inputCols=TABULAR_FEATURES, outputCol="features").transform(days)
     train = split.filter(F.col("split") == "train").persist()
     classes = train.filter(F.col("mood_class").isNotNull()).withColumn("y", F.col("mood_class") - 1)
     rows = []
@@ -152,7 +165,7 @@ def forest_feature_importances(spark: SparkSession, data_dir: str, seed: int = 4
 def forest_experiment(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Tuned and default forests for mood regression and class prediction; holdout metrics."""
     folder = out_dir or run_folder(spark, "forest_experiment")
-    split = _tabular_split(spark, data_dir, seed)
+    split = _tabular_split(spark, data_dir, seed, folder)
     split = VectorAssembler(inputCols=TABULAR_FEATURES, outputCol="features").transform(split).persist()
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
     results = []
@@ -211,47 +224,42 @@ def forest_grid_search(spark: SparkSession, data_dir: str, seed: int = 42, folds
     (``best_on_test``).
     """
     folder = out_dir or run_folder(spark, "forest_grid_search")
-    split = _tabular_split(spark, data_dir, seed)
+    split = fold_column(_tabular_split(spark, data_dir, seed, folder), KEYS, folds, seed)
     split = VectorAssembler(inputCols=TABULAR_FEATURES, outputCol="features").transform(split)
-    split = split.withColumn("_rk", F.xxhash64(*KEYS))
-    train = fold_column(split.filter(F.col("split") == "train"), KEYS, folds, seed).persist()
-    test = split.filter(F.col("split") == "test")
-    par = _parallelism(spark)
-
-    def make_reg(s: dict, n: int, sd: int):
-        return RandomForestRegressor(labelCol="average_mood", numTrees=n, maxDepth=s["max_depth"], seed=sd)
-
-    reg = cross_validate([{"max_depth": d} for d in range(1, 6)], make_reg, train, "average_mood", folds,
-                         [100, 150, 200, 250, 300], "regression", seed, par)
-    rows = [("regression", r["n_trees"], r["max_depth"], None, None, r["mean_cv_score"]) for r in reg]
-    cls = train.filter(F.col("mood_class").isNotNull()).withColumn("y", (F.col("mood_class") - 1).cast("double")).persist()
-
-    def make_cls(s: dict, n: int, sd: int):
-        return RandomForestClassifier(labelCol="y", numTrees=n, maxDepth=s["max_depth"], impurity=s["criterion"],
-                                      featureSubsetStrategy=s["max_features"], seed=sd)
-
-    settings = [{"max_features": feats, "max_depth": d, "criterion": crit}
-                for feats in ("sqrt", "log2", "all") for d in range(4, 9) for crit in ("gini", "entropy")]
-    clf = cross_validate(settings, make_cls, cls, "y", folds, [200, 300, 500], "classification", seed, par)
-    rows += [("classification", r["n_trees"], r["max_depth"], r["max_features"], r["criterion"], r["mean_cv_score"]) for r in clf]
+    split = _stored(split.select(*KEYS, "features", "average_mood", (F.col("mood_class") - 1).cast("double").alias("y"),
+                                 "split", "fold"), f"{folder}/prepared")
+
+    def regressor(n_trees: int, max_depth: int) -> RandomForestRegressor:
+        return RandomForestRegressor(labelCol="average_mood", numTrees=n_trees, maxDepth=max_depth, seed=seed)
+
+    def classifier(n_trees: int, max_depth: int, max_features: str, criterion: str) -> RandomForestClassifier:
+        return RandomForestClassifier(labelCol="y", numTrees=n_trees, maxDepth=max_depth, impurity=criterion,
+                                      featureSubsetStrategy=max_features, seed=seed)
+
+    searches = {
+        "regression": (split, "average_mood", regressor, [()], (100, 150, 200, 250, 300), range(1, 6)),
+        "classification": (split.filter(F.col("y").isNotNull()), "y", classifier,
+                           list(itertools.product(("sqrt", "log2", "all"), ("gini", "entropy"))), (200, 300, 500), range(4, 9)),
+    }
+    rows = []
+    for task, (data, label, forest, kinds, counts, depths) in searches.items():
+        largest = {kind: forest(max(counts), max(depths), *kind) for kind in kinds}
+        scores = cross_validate(largest, data.filter(F.col("split") == "train"), label, list(itertools.product(counts, depths)),
+                                task == "classification", f"{folder}/forests/{task}", _parallelism(spark))
+        rows += [(task, n, d, *(kind or (None, None)), score) for (kind, n, d), score in scores.items()]
     df = spark.createDataFrame(rows, "task string, n_trees int, max_depth int, max_features string, criterion string, mean_cv_score double")
     marked = m.best_per_group(df, ["task"], "mean_cv_score", ["n_trees", "max_depth", "max_features", "criterion"])
-    best = {r["task"]: r for r in marked.filter("is_best").collect()}
     refit = []
-    if "regression" in best:
-        b = best["regression"]
-        model = make_reg({"max_depth": b["max_depth"]}, b["n_trees"], seed).fit(train)
-        refit.append(("regression", "r2", m.regression_summary(model.transform(test), "average_mood", "prediction").first()["r2"]))
-    if "classification" in best:
-        b = best["classification"]
-        model = make_cls({"max_depth": b["max_depth"], "criterion": b["criterion"], "max_features": b["max_features"]},
-                         b["n_trees"], seed).fit(cls)
-        t = test.filter(F.col("mood_class").isNotNull()).withColumn("y", (F.col("mood_class") - 1).cast("double"))
-        refit.append(("classification", "accuracy",
-                      model.transform(t).agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]))
+    for b in marked.filter("is_best").collect():
+        data, label, forest, *_ = searches[b["task"]]
+        kind = [b["max_features"], b["criterion"]] if b["criterion"] else []
+        model = forest(b["n_trees"], b["max_depth"], *kind).fit(data.filter(F.col("split") == "train"))
+        answers = model.transform(data.filter(F.col("split") == "test"))
+        if b["task"] == "regression":
+            refit.append((b["task"], "r2", m.regression_summary(answers, label).first()["r2"]))
+        else:
+            refit.append((b["task"], "accuracy", m.accuracy(answers, [], label).first()["accuracy"]))
     sinks.write_table(spark.createDataFrame(refit, "task string, metric string, test_score double"), f"{folder}/best_on_test")
-    train.unpersist()
-    cls.unpersist()
     return marked
 
 

@@ -207,36 +207,48 @@ def test_export_copies_count_once(spark):
     assert valid.select(F.col("time")).first()[0] == dt.datetime(2031, 3, 1, 10, 0)
 
 
-def test_nested_forest_scores_equal_union_of_increments(spark):
+@pytest.fixture(scope="module")
+def noisy_classes(spark):
     from pyspark.ml.feature import VectorAssembler
 
-    from daypanel.operators.models import ForestClassifier
-    from daypanel.operators.search import cross_validate
-
     rng = np.random.default_rng(11)
     n = 160
     x1, x2 = rng.normal(size=n), rng.normal(size=n)
     y = ((x1 + 0.5 * x2 + rng.normal(scale=0.5, size=n)) > 0).astype(float) + (x1 > 1).astype(float)
-    pdf = pd.DataFrame({"k": np.arange(n), "x1": x1, "x2": x2, "y": y, "fold": np.arange(n) % 2})
-    df = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(spark.createDataFrame(pdf))
-    df = df.withColumn("_rk", F.col("k").cast("long"))
-
-    def make(s, trees, seed):
-        return ForestClassifier(labelCol="y", numTrees=trees, maxDepth=s["max_depth"], seed=seed)
-
-    got = {r["n_trees"]: r["mean_cv_score"] for r in
-           cross_validate([{"max_depth": 3}], make, df, "y", 2, [3, 5], "classification", 42, 2)}
-    accs = {3: [], 5: []}
-    for f in range(2):
-        # The search trains each fold on one partition when it is small; forest bagging
-        # depends on the partitioning, so the check trains on the same layout.
-        tr, va = df.filter(F.col("fold") != f).coalesce(1), df.filter(F.col("fold") == f)
-        a = make({"max_depth": 3}, 3, 42).fit(tr).transform(va).orderBy("k").toPandas()
-        b = make({"max_depth": 3}, 2, 42 + 7919).fit(tr).transform(va).orderBy("k").toPandas()
-        raw_a = np.stack(a["rawPrediction"].map(lambda v: v.toArray()))
-        raw_b = np.stack(b["rawPrediction"].map(lambda v: v.toArray()))
-        accs[3].append(float(np.mean(raw_a.argmax(axis=1) == a["y"].to_numpy())))
-        accs[5].append(float(np.mean((raw_a + raw_b).argmax(axis=1) == a["y"].to_numpy())))
-        assert np.array_equal(raw_a.argmax(axis=1), a["prediction"].to_numpy())
-    assert got[3] == pytest.approx(np.mean(accs[3]))
-    assert got[5] == pytest.approx(np.mean(accs[5]))
+    rows = spark.createDataFrame(pd.DataFrame({"x1": x1, "x2": x2, "y": y, "fold": np.arange(n) % 2})).coalesce(1)
+    return VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(rows)
+
+
+@pytest.mark.parametrize("classify", [True, False])
+def test_cut_forests_answer_like_directly_fitted_ones(spark, noisy_classes, classify, tmp_path):
+    from daypanel.operators.models import ForestClassifier, ForestRegressor
+    from daypanel.operators.search import predict_sizes, read_nodes
+
+    # With all features at every split, a shallower forest of the same seed draws nothing else.
+    forest = ForestClassifier if classify else ForestRegressor
+    settings = {"labelCol": "y", "numTrees": 7, "featureSubsetStrategy": "all", "seed": 5}
+    forest(maxDepth=6, **settings).fit(noisy_classes).save(str(tmp_path / "deep"))
+    nodes = read_nodes(spark, str(tmp_path / "deep"), classify)
+    got = predict_sizes(nodes, noisy_classes, "y", [(7, d) for d in (1, 3, 6)]).toPandas()
+    for depth in (1, 3, 6):
+        direct = forest(maxDepth=depth, **settings).fit(noisy_classes).transform(noisy_classes).toPandas()
+        cut = got[got["max_depth"] == depth]
+        assert cut["label"].tolist() == direct["y"].tolist()
+        assert cut["prediction"].tolist() == pytest.approx(direct["prediction"].tolist())
+
+
+def test_first_trees_are_a_smaller_forest(spark, noisy_classes, tmp_path):
+    from daypanel.operators.models import ForestRegressor
+    from daypanel.operators.search import cross_validate
+
+    forest = ForestRegressor(labelCol="y", numTrees=5, maxDepth=3, seed=5)
+    got = cross_validate({"only": forest}, noisy_classes, "y", [(2, 3), (5, 3)], False, str(tmp_path), 2)
+    expected = {2: [], 5: []}
+    for fold in (0, 1):
+        trees = forest.fit(noisy_classes.filter(F.col("fold") != fold)).trees
+        valid = noisy_classes.filter(F.col("fold") == fold).toPandas()
+        each = np.array([[tree.predict(x) for x in valid["features"]] for tree in trees])
+        y = valid["y"].to_numpy()
+        for n in expected:
+            expected[n].append(1 - np.sum((each[:n].mean(axis=0) - y) ** 2) / np.sum((y - y.mean()) ** 2))
+    assert got == {("only", n, 3): pytest.approx(np.mean(r2)) for n, r2 in expected.items()}
