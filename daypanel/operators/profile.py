@@ -67,10 +67,11 @@ def variable_stats(log: DataFrame) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, group: str, value: str, bins: int) -> DataFrame:
+def histogram(df: DataFrame, group: str, value: str, bins: int, slack: float = 0.0) -> DataFrame:
     """Equal-width histogram per group: ``bins`` bins from min to max, the last one closed.
 
-    A constant group spans ``v - 0.5`` to ``v + 0.5``. Empty bins are included with 0.
+    A constant group spans ``v - 0.5`` to ``v + 0.5``. Empty bins are included with 0. A value
+    less than ``slack`` bin widths before a bin's start counts in that bin, against rounding.
     """
     vals = df.filter(F.col(value).isNotNull()).select(group, value)
     rng = vals.groupBy(group).agg(F.min(value).alias("_mn"), F.max(value).alias("_mx"))
@@ -79,9 +80,8 @@ def histogram(df: DataFrame, group: str, value: str, bins: int) -> DataFrame:
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("lo"),
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(bins))
-    # One row of range per group: a short table, joined back by broadcast.
-    b = F.least(F.floor((F.col(value) - F.col("lo")) / F.col("w")), F.lit(bins - 1)).cast("int")
-    counts = vals.join(F.broadcast(rng), group).groupBy(group, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    b = F.least(F.floor((F.col(value) - F.col("lo")) / F.col("w") + slack), F.lit(bins - 1)).cast("int")
+    counts = vals.join(rng, group).groupBy(group, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = rng.select(group, "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return grid.join(counts, [group, "bin"], "left").select(
         group, "bin",
@@ -91,15 +91,19 @@ def histogram(df: DataFrame, group: str, value: str, bins: int) -> DataFrame:
     )
 
 
-def boxplot_stats(df: DataFrame, group: str, value: str, whisker: float = 1.5) -> DataFrame:
-    """Interpolated quartiles, whiskers at the furthest values within ``whisker`` IQRs, outliers."""
+def boxplot_stats(df: DataFrame, group: str, value: str, whisker: float = 1.5, slack: float = 0.0) -> DataFrame:
+    """Interpolated quartiles, whiskers at the furthest values within ``whisker`` IQRs, outliers.
+
+    Values less than ``slack`` beyond a whisker's limit lie within it, against rounding.
+    """
     vals = df.filter(F.col(value).isNotNull()).select(group, value)
     q = exact_quantiles(vals, [group], value, [0.25, 0.5, 0.75]).select(
         group, F.col("n").alias("n_values"), F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3")
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    fences = q.select(group, (F.col("q1") - whisker * F.col("iqr")).alias("_lo"), (F.col("q3") + whisker * F.col("iqr")).alias("_hi"))
+    fences = q.select(group, (F.col("q1") - whisker * F.col("iqr") - slack).alias("_lo"),
+                      (F.col("q3") + whisker * F.col("iqr") + slack).alias("_hi"))
     x = F.col(value)
-    w = vals.join(F.broadcast(fences), group).groupBy(group).agg(
+    w = vals.join(fences, group).groupBy(group).agg(
         F.min(F.when(x >= F.col("_lo"), x)).alias("lower_whisker"),
         F.max(F.when(x <= F.col("_hi"), x)).alias("upper_whisker"),
         F.count(F.when((x < F.col("_lo")) | (x > F.col("_hi")), 1)).alias("n_outliers"),

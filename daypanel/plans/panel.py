@@ -9,11 +9,12 @@ from daypanel.functions.columns import is_valid_reading
 from daypanel.operators import features as feat
 from daypanel.operators.panel import combine_features, complete_days, unpivot_columns
 from daypanel.operators.panel import daily_pivot_discovered as _discovered
+from daypanel.operators.profile import boxplot_stats, histogram
 from daypanel.plans.common import VALID_READINGS_SQL, panels
 from daypanel.presets import COMPOSITES, DISCOVERED_SUM_VARIABLES, DROPPED_TOTALS, IMPUTED_COLUMNS, TARGET_COLUMN
 from daypanel.session import run_folder
 from daypanel.sources import sinks
-from daypanel.sources.tables import read_readings
+from daypanel.sources.tables import read_readings, read_specs
 
 # The uncapped daily panel of the study's spec: four means (null when absent), fifteen sums (0).
 UNCAPPED_PANEL_SQL = f"""
@@ -121,6 +122,38 @@ SELECT *,
 FROM ({BUILD_DAILY_PANEL_SQL}) p
 """
 
+PANEL_HISTOGRAMS_SQL = f"""
+WITH v AS (UNPIVOT ({BUILD_DAILY_PANEL_SQL}) ON COLUMNS(* EXCLUDE (id, date)) INTO NAME "column" VALUE value),
+r AS (SELECT "column", min(value) AS mn, max(value) AS mx FROM v GROUP BY ALL),
+w AS (SELECT "column", CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+             (CASE WHEN mn = mx THEN 1 ELSE mx - mn END) / 50 AS w FROM r),
+c AS (SELECT "column", least(floor((value - lo) / w + 1e-9), 49) AS bin, count(*) AS n FROM v JOIN w USING ("column") GROUP BY ALL)
+SELECT w."column", CAST(b AS INTEGER) AS bin, lo + b * w AS bin_start, lo + (b + 1) * w AS bin_end,
+       coalesce(n, 0) AS count, daily_cap AS cap
+FROM w CROSS JOIN range(50) t(b) LEFT JOIN c ON c."column" = w."column" AND c.bin = b
+LEFT JOIN variable_specs s ON s.daily_column = w."column"
+"""
+
+PANEL_BOXPLOTS_SQL = f"""
+WITH v AS (
+  SELECT 'uncapped' AS stage, "column", value
+  FROM (UNPIVOT ({UNCAPPED_PANEL_SQL}) ON COLUMNS(* EXCLUDE (id, date)) INTO NAME "column" VALUE value)
+  UNION ALL
+  SELECT 'capped', "column", value
+  FROM (UNPIVOT ({BUILD_DAILY_PANEL_SQL}) ON COLUMNS(* EXCLUDE (id, date)) INTO NAME "column" VALUE value)),
+q AS (SELECT stage, "column", count(*) AS n_days, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM v GROUP BY ALL),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) - 1e-9 AS lo, q3 + 1.5 * (q3 - q1) + 1e-9 AS hi FROM q)
+SELECT stage, "column", n_days, q1, median, q3, iqr, min(value) FILTER (WHERE value >= lo) AS lower_whisker,
+       max(value) FILTER (WHERE value <= hi) AS upper_whisker, count(*) FILTER (WHERE value < lo OR value > hi) AS n_outliers,
+       daily_cap AS cap
+FROM f JOIN v USING (stage, "column") LEFT JOIN variable_specs s ON s.daily_column = "column"
+GROUP BY ALL
+"""
+
+# Differences below this are rounding, in histogram bins (as a share of their width) and box plots.
+ROUNDING = 1e-9
+
 PANEL_VALUE_COLUMNS = [
     "average_mood", "average_arousal", "average_valence", "average_activity",
     "total_screen", "total_sms", "total_calls", "total_built_in", "total_communication",
@@ -220,6 +253,34 @@ def daily_total_cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select(F.inline(F.array(*rows))).withColumn("share_above", F.col("n_above") / F.col("n_days"))
 
 
+def _with_caps(spark: SparkSession, data_dir: str, stats: DataFrame) -> DataFrame:
+    caps = read_specs(spark, data_dir).select(F.col("daily_column").alias("column"), F.col("daily_cap").cast("double").alias("cap"))
+    return stats.join(caps, "column", "left")
+
+
+def panel_histograms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fifty-bin histogram of every column of the capped panel beside its cap, to judge the caps by."""
+    path = f"{out_dir or run_folder(spark, 'panel_histograms')}/cells"
+    sinks.write_table(unpivot_daily_panel(spark, data_dir).select("column", "value"), path)
+    bins = histogram(spark.read.parquet(path), "column", "value", 50, slack=ROUNDING)
+    return _with_caps(spark, data_dir, bins).select("column", "bin", "bin_start", "bin_end", "count", "cap")
+
+
+def panel_boxplots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Box-plot statistics of every panel column before and after capping, beside its cap."""
+    path = f"{out_dir or run_folder(spark, 'panel_boxplots')}/cells"
+    p = panels(spark, data_dir)
+    stages = {c: F.array(*(F.struct(F.lit(stage).alias("stage"), value.alias("value")) for stage, value in (
+        ("uncapped", F.col(c)), ("capped", F.least(c, F.lit(p.spec.caps[c])) if c in p.spec.caps else F.col(c)))))
+        for c in p.spec.columns}
+    both = unpivot_columns(p.uncapped.select("id", "date", *(v.alias(c) for c, v in stages.items())), ["id", "date"], p.spec.columns)
+    cells = both.select("column", F.inline("value")).filter(F.col("value").isNotNull())
+    sinks.write_table(cells.select(F.struct("stage", "column").alias("series"), "value"), path)
+    boxes = boxplot_stats(spark.read.parquet(path), "series", "value", slack=ROUNDING)
+    return _with_caps(spark, data_dir, boxes.select("series.*", F.col("n_values").alias("n_days"), "*").drop("series", "n_values")).select(
+        "stage", "column", "n_days", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "n_outliers", "cap")
+
+
 def daily_pivot_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discovered long-to-wide daily values (in long form) for days that have a mood reading."""
     valid = panels(spark, data_dir).valid

@@ -21,19 +21,20 @@ from daypanel.sources import sinks
 KEYS = ["id", "date"]
 
 
-def long_run_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+def long_run_panel(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     """Capped panel days with a mood, in runs of at least six days, with ``run_start``.
 
-    Returns the rows and the imputation matrix: the value columns except the target.
+    Returns the rows and the imputation matrix: the value columns except the target. ``readings``
+    replace the log of the data folder, if given.
     """
-    p = panels(spark, data_dir)
+    p = panels(spark, data_dir, readings)
     days = p.capped.filter(F.col(TARGET_COLUMN).isNotNull())
     runs = keep_long_runs(segment_runs(days)).drop("run_length", "day_index")
     return runs, p.spec.value_columns_without_target
 
 
-def _imputed_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, matrix = long_run_panel(spark, data_dir)
+def _imputed_iterative(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
+    rows, matrix = long_run_panel(spark, data_dir, readings)
     return _iterative(rows, matrix, keys=KEYS)
 
 
@@ -83,8 +84,9 @@ def imputation_comparison(spark: SparkSession, data_dir: str, out_dir: str | Non
     return out
 
 
-def _composite_run_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    filled = _imputed_iterative(spark, data_dir)
+def composite_run_days(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
+    """Imputed days of long runs with the composite features and the mood class."""
+    filled = _imputed_iterative(spark, data_dir, readings)
     return combine_features(filled, COMPOSITES, DROPPED_TOTALS).withColumn(
         "mood_class", bin_by_edges(TARGET_COLUMN, MOOD_CLASS_EDGES)
     )
@@ -97,11 +99,15 @@ UNSCALED = ["id", "date", "run_start", "mood_class"]
 
 
 def temporal_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _composite_run_days(spark, data_dir).select(*TEMPORAL_COLUMNS)
+    return composite_run_days(spark, data_dir).select(*TEMPORAL_COLUMNS)
 
 
 def tabular_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    days = _composite_run_days(spark, data_dir)
+    return trailing_rows(composite_run_days(spark, data_dir))
+
+
+def trailing_rows(days: DataFrame) -> DataFrame:
+    """Each run day after the fifth with the means of mood and features over its five previous days."""
     idx = F.datediff("date", "run_start") + 1
     trailing = {f"last_5day_{c}": trailing_mean(c) for c in [TARGET_COLUMN, *TRAINING_FEATURES]}
     return days.withColumns(trailing).filter(idx > 5).select(*TABULAR_COLUMNS)

@@ -34,6 +34,8 @@ CASES = [
     (panel.daily_total_cap_audit, panel.DAILY_TOTAL_CAP_AUDIT_SQL),
     (panel.daily_pivot_discovered, panel.DAILY_PIVOT_DISCOVERED_SQL),
     (panel.reload_feature_table, panel.BUILD_DAILY_PANEL_SQL),
+    (panel.panel_histograms, panel.PANEL_HISTOGRAMS_SQL),
+    (panel.panel_boxplots, panel.PANEL_BOXPLOTS_SQL),
     (panel.lagged_target_features, panel.LAGGED_TARGET_FEATURES_SQL),
     (profile.daily_variable_counts, profile.DAILY_VARIABLE_COUNTS_SQL),
     (profile.missing_mood_periods, profile.MISSING_MOOD_PERIODS_SQL),
