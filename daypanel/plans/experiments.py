@@ -139,7 +139,7 @@ def _tabular_split(spark: SparkSession, data_dir: str, seed: int, folder: str) -
     return holdout_split(days, KEYS, 0.25, seed)
 
 
-def _tuned_regressor(seed: int) -> RandomForestRegressor:
+def tuned_regressor(seed: int) -> RandomForestRegressor:
     return RandomForestRegressor(labelCol="average_mood", numTrees=250, maxDepth=2, featureSubsetStrategy="all", seed=seed)
 
 
@@ -155,7 +155,7 @@ def forest_feature_importances(spark: SparkSession, data_dir: str, seed: int = 4
     train = split.filter(F.col("split") == "train").persist()
     classes = train.filter(F.col("mood_class").isNotNull()).withColumn("y", F.col("mood_class") - 1)
     rows = []
-    for task, forest, data in (("regression", _tuned_regressor(seed), train), ("classification", _tuned_classifier(seed), classes)):
+    for task, forest, data in (("regression", tuned_regressor(seed), train), ("classification", _tuned_classifier(seed), classes)):
         ranked = _ranked_importances(forest.fit(data))
         rows += [(task, feature, importance, rank) for rank, (feature, importance) in enumerate(ranked, 1)]
     train.unpersist()
@@ -170,7 +170,7 @@ def forest_experiment(spark: SparkSession, data_dir: str, seed: int = 42, out_di
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
     results = []
     reg_models = {
-        "tuned": _tuned_regressor(seed),
+        "tuned": tuned_regressor(seed),
         "default": RandomForestRegressor(labelCol="average_mood", seed=seed),
     }
     for name, est in reg_models.items():
