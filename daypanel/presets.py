@@ -74,9 +74,6 @@ DISCOVERED_SUM_VARIABLES = [
     "appCat.weather",
 ]
 
-# Largest spec collected to the Spark driver: a spec is a short list of declared variables.
-MAX_SPEC_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class SpecRow:
@@ -120,10 +117,8 @@ class PanelSpec:
 
 
 def spec_from_frame(specs: DataFrame) -> PanelSpec:
-    """Read a ``variable_specs`` table into a spec; it must be a short declared list."""
-    rows = specs.select("variable", "daily_column", "aggregate", "daily_cap", "composite").take(MAX_SPEC_ROWS + 1)
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"variable spec has more than {MAX_SPEC_ROWS} rows")
+    """Read a ``variable_specs`` table into a spec: each of its rows becomes a column of the panel."""
+    rows = specs.select("variable", "daily_column", "aggregate", "daily_cap", "composite").collect()
     parsed = []
     for r in rows:
         agg = r["aggregate"].strip().lower()
