@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,15 +19,16 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")  # 20 characters and more
 HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-#: Words that announce a credential; the value follows a colon, an equals sign, an arrow or "is".
+#: Words that announce a credential, up to the value after a colon, an equals sign, an arrow or "is".
 CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_ -]?key|credentials?|auth(?:orization)?)["']?"""
-    r"""(?:\s{0,4}(?:[:=]|=>|->)\s{0,4}|\s{1,4}is\s{1,4})(?:bearer\s|basic\s)?["'`]?([^\s"'`<>]+)""",
+    r"""(?:\s{0,4}(?:[:=]|=>|->)\s{0,4}|\s{1,4}is\s{1,4})(?:bearer\s|basic\s)?["'`]?""",
     re.I | re.A,
 )
+VALUE = re.compile(r"""[^\s"'`<>]*""", re.A)
 CONTEXT_NAMES = ("pass", "pwd", "secret", "token", "api", "credential", "auth")
 
-#: Very common passwords and parts of them, most frequent first; the rank is the number of guesses.
+#: Very common passwords and parts of them, most frequent first.
 COMMON = (
     "password 123456 qwerty admin welcome letmein login abc123 monkey dragon master sunshine princess "
     "football baseball shadow superman batman trustno1 iloveyou hello freedom whatever starwars michael "
@@ -35,8 +37,11 @@ COMMON = (
     "public private office home family love money happy lucky angel tiger silver golden orange purple "
     "black white green blue red pass word key token none null true false your the my and for"
 ).split()
-RANK = {word: math.log10(rank + 2) for rank, word in enumerate(COMMON)}
-LONGEST = max(map(len, COMMON))
+#: English, German, French and Spanish words, most frequent first.
+WORDS = files(__package__).joinpath("common_words.txt").read_text("utf-8").split()
+#: A word's place in both lists is the number of guesses that it takes.
+RANK = {word: math.log10(rank + 2) for rank, word in enumerate(dict.fromkeys(COMMON + WORDS))}
+LONGEST = max(map(len, RANK))
 KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 NEXT_KEYS = {pair for row in KEYBOARD for line in (row, row[::-1]) for pair in zip(line, line[1:])}
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?")
@@ -52,7 +57,7 @@ def symbol_cost(c: str) -> float:
 def guess_cost(value: str) -> float:
     """Power of ten of the guesses that the cheapest way to compose the value takes.
 
-    Dynamic programming over its prefixes: each ends in a common word, a date, a run of one
+    Dynamic programming over its prefixes: each ends in a listed word, a date, a run of one
     character, a keyboard walk, or one more character tried by brute force. Linear in the
     value's length.
     """
@@ -93,14 +98,18 @@ def secrets_in(text: str) -> list[dict]:
     found += [(m.start(), 2, m.end(), "hex") for m in HEX.finditer(text)]
     if any(name in lower for name in CONTEXT_NAMES):
         taken = sorted((start, end) for start, _, end, _ in found)
-        for m in CONTEXT.finditer(text):
-            start, value = m.start(1), m[1].rstrip(".,;:!?)]}")
-            end = start + len(value)
-            mixed = any(c.isdigit() for c in value) or not (value.islower() or value.istitle() or value.isupper())
-            if len(value) < MIN_LENGTH or not mixed or any(a < end and start < b for a, b in taken):
-                continue
-            if guess_cost(value) >= MIN_GUESSES:
+        at = covered = stop = end = 0
+        for m in CONTEXT.finditer(text):  # a value can announce the next one: "credentials: password: ..."
+            start = m.end()
+            if start >= stop:
+                stop = VALUE.match(text, start).end()
+                end = start + len(text[start:stop].rstrip(".,;:!?)]}"))
+            while at < len(taken) and taken[at][0] <= start:
+                covered = max(covered, taken[at][1])
+                at += 1
+            if end - start >= MIN_LENGTH and end > covered and guess_cost(text[start:end]) >= MIN_GUESSES:
                 found.append((start, 3, end, "guess"))
+                covered = end
     return [{"kind": kind, "start": start, "end": end} for start, _, end, kind in sorted(found)]
 
 
@@ -108,9 +117,9 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``secrets``: kind, start and end (code points, end exclusive) of each finding.
 
     Kinds: ``assign`` (a credential name set to a value of six characters and more), ``access``
-    (access key ids), ``hex`` (24 hexadecimal digits and more) and ``guess``: another value that
-    stands where a credential is announced, looks composed rather than like plain prose, and
-    takes at least 10^10 guesses. A null or empty text has none. A column of ``docs`` named
+    (access key ids), ``hex`` (24 hexadecimal digits and more) and ``guess``: a value that stands
+    where a credential is announced and takes at least 10^10 guesses, unless another finding
+    holds all of it; one that holds only a part stays beside it. A null or empty text has none. A column of ``docs`` named
     ``secrets`` is replaced.
     """
 
