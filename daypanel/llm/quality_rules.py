@@ -25,6 +25,7 @@ BOILERPLATE = (
     b"click here",
     b"subscribe to our newsletter",
 )
+BOILERPLATE_WORDS = {phrase: len(phrase.split()) for phrase in BOILERPLATE}
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_KEPT_SHARE = 0.5
@@ -56,7 +57,8 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def line_fails(words: list[bytes], line: bytes) -> bool:
-    """True for navigation bars, symbol litter, shouting, boilerplate and short unfinished fragments."""
+    """True for navigation bars, symbol litter, shouting, short unfinished fragments, and lines of which
+    boilerplate phrases make up a third of the words or more."""
     if sum(w in SEPARATORS for w in words) * 5 > len(words):
         return True
     if (len(line) - len(line.translate(None, SYMBOLS))) * 4 > len(words):
@@ -64,7 +66,7 @@ def line_fails(words: list[bytes], line: bytes) -> bool:
     lower = line.translate(LOWER_ASCII)
     if len(words) >= 5 and sum(a != b for a, b in zip(line, lower)) * 2 > len(line):
         return True
-    if any(phrase in lower for phrase in BOILERPLATE):
+    if sum(lower.count(phrase) * n for phrase, n in BOILERPLATE_WORDS.items()) * 3 >= len(words):
         return True
     return len(words) < 5 and not line.rstrip().endswith(SENTENCE_ENDS)
 
@@ -103,7 +105,8 @@ def apply_quality_rules(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with line-level findings, the text without its failing lines, and a verdict.
 
     Every line is judged first: repeats of an earlier line, navigation, symbol litter, shouting,
-    boilerplate phrases and short fragments without an end mark fail and leave ``clean_text``.
+    lines made up of boilerplate phrases for a third or more, and short fragments without an end
+    mark fail and leave ``clean_text``.
     A document is ``kept`` if it has at least 50 words, no more than half of them in repeated
     three-word windows, and at least half of them on surviving lines. Words are runs of anything
     but ASCII white space. A null or empty text has no words and is not kept. Columns of
