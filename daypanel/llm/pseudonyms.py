@@ -16,14 +16,17 @@ ROUNDS = 8
 PATTERN = (
     r"(?<![\w.%+@-])(?:"
     r"[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"  # mail address
-    r"|\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}"  # telephone number with country code
-    r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"  # without it
+    r"|\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}"  # North American telephone number, always ten digits
+    r"|\+\(?\d(?:[ .()-]{0,3}\d){7,14}"  # telephone number with any country code, in any grouping
+    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}"  # without it
     r"|(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"  # IPv4 address
     r"|(?:19|20)\d\d-\d\d-\d\d|\d\d([./])\d\d\1(?:19|20)\d\d"  # date
     r"|\d{3}-\d\d-\d{4}"  # social security number
-    r"|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{13,19}"  # card number
+    r"|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{5})|\d{13,19}"  # card number
     r")(?![\w@]|[.-]\d)"
 )
+#: Country codes of one and two digits; all others have three.
+COUNTRY_CODE = "^(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 #: Days from 1900-01-01 to 2099-12-31 are 17 * 4297.
 DATE_PARTS = (17, 4297)
 
@@ -89,7 +92,10 @@ def pseudonym(value: str, key: str) -> str:
     month_first = f"concat_ws({mark}, substr(y, 6, 2), right(y, 2), left(y, 4))"
     card = f"""transform(array({permuted_digits(f"left({digits}, length({digits}) - 1)", f"(length({digits}) - 1)", f"{key}card")}),
         f -> concat(f, filter(array('0','1','2','3','4','5','6','7','8','9'), k -> luhn_check(concat(f, k)))[0]))[0]"""
-    phone = f"concat(left({digits}, length({digits}) - 10), {permuted_digits(f'right({digits}, 10)', '10', f'{key}phone')})"
+    code = f"if({value} like '+%', regexp_extract({digits}, '{COUNTRY_CODE}', 1), '')"
+    own = f"substr({digits}, length(c) + 1)"
+    phone = f"""transform(array({code}),
+        c -> concat(c, {permuted_digits(own, f"(length({digits}) - length(c))", f"{key}phone")}))[0]"""
     return f"""case
         when {value} like '%@%' then concat('u', substr(sha2(concat('{key}mail', lower({value})), 256), 1, 16), '@example.com')
         when {value} rlike '^[0-9]+([.][0-9]+){{3}}$' then {address}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import corpus_pipeline
@@ -100,6 +101,21 @@ def test_pseudonyms_keep_formats_and_link_equal_values(spark):
     assert got[2].endswith("not 2023-02-30, version 4.0.1") and got[4] is None and got[5] == texts[5]
 
 
+def test_telephone_and_card_numbers_of_any_grouping_are_replaced(spark):
+    # Made-up personal data.
+    numbers = [
+        "+49 30 901820", "+33 6 12 34 56 78", "+34 612 345 678", "+44 20 7946 0958", "+44 (0)20 7946 0958",
+        "+4930901820", "+353.1.496.0123", "555 123 4567", "(555) 123 4567", "3782 822463 10005", "+1 (555) 123-4567",
+    ]
+    got = [r.text for r in pseudonymise(documents(spark, [f"call {n}, now" for n in numbers]), "key").orderBy("doc_id").collect()]
+    shape = lambda t: re.sub("[0-9]", "0", t)
+    digits = [re.sub("[^0-9]", "", t) for t in got]
+    for number, text in zip(numbers, got):
+        assert number not in text and shape(text) == shape(f"call {number}, now")
+    assert [d[:2] for d in digits[:5]] == ["49", "33", "34", "44", "44"] and digits[6].startswith("353")
+    assert digits[0] == digits[5] and digits[7] == digits[8] == digits[10][1:]
+
+
 def test_pseudonyms_are_one_to_one(spark):
     docs = spark.range(2000).selectExpr("id as doc_id", "concat('555-01-', lpad(cast(id as string), 4, '0')) as text")
     assert pseudonymise(docs, "k").select("text").distinct().count() == 2000
