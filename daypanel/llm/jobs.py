@@ -25,8 +25,13 @@ def table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 8,192 characters, related documents apart."""
-    return pack(table(spark, data_dir, "documents", "doc_id", "text", "source"))
+    """All documents packed into sequences of 8,192 characters, near duplicates and equal sources apart."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text", "source")
+    docs = docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    found = near_duplicate_components(docs, key="key").select("key", "component_id").dropDuplicates(["key"])
+    blank = ~F.coalesce("text", F.lit("")).rlike(r"\S")  # near duplicates only if equal
+    cluster = F.when(blank, F.xxhash64("text")).otherwise(F.col("component_id"))
+    return pack(docs.join(found, "key", "left").withColumn("cluster", cluster), cluster="cluster")
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def pack(
     ``pieces`` lists, by offset in the sequence, which part of which document it holds. A text
     longer than the capacity is cut into full sequences and a rest; every other text stays in
     one piece. No sequence holds two pieces of one source or of one duplicate cluster (column
-    ``cluster``; without it, equal texts are a cluster). Null sources clash with nothing. A null
+    ``cluster``; without it, equal texts are a cluster). Null sources and clusters clash with nothing. A null
     or empty text becomes a piece without characters, so every document appears. Other columns
     are not returned; no documents give no rows.
 
@@ -71,7 +71,7 @@ def pack(
     pieces = docs.select(
         F.col(key).cast("long").alias("doc_id"),
         F.col(source).cast("string").alias("source"),
-        (F.xxhash64(content) if cluster is None else F.xxhash64(cluster)).alias("cluster"),
+        (F.xxhash64(content) if cluster is None else F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster))).alias("cluster"),
         F.posexplode_outer(cut).alias("piece", "text"),
     ).withColumns(
         {

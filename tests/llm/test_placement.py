@@ -6,6 +6,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+from daypanel.llm.jobs import pack_sequences
 from daypanel.llm.packing import best_fit, pack
 from daypanel.llm.shards import assign_shards, longest_first
 from tests.llm.helpers import documents, odd_documents, prose
@@ -66,6 +67,20 @@ def test_packing_keeps_all_text_once_and_related_documents_apart(spark):
     assert {i: "".join(p[k] for k in sorted(p)) for i, p in parts.items()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_near_copies_of_different_sources_are_packed_apart(spark, tmp_path):
+    copies = [f"{prose(1, 200)} {last}" for last in ("one", "two", "three", "four")]
+    texts = [*copies, *(prose(k, 100) for k in range(2, 12))]
+    documents(spark, texts, [f"s{i}" for i in range(len(texts))]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = pack_sequences(spark, str(tmp_path)).collect()
+    assert sorted(p.doc_id for r in rows for p in r.pieces) == list(range(len(texts)))
+    assert all(sum(p.doc_id < len(copies) for p in r.pieces) <= 1 for r in rows)
+
+
+def test_null_clusters_clash_with_nothing(spark):
+    docs = documents(spark, ["a", "b", "c"], ["x", "y", "z"]).selectExpr("*", "cast(null as long) as cluster")
+    assert pack(docs, cluster="cluster").count() == 1
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     assert assign_shards(docs).count() == docs.count() and assign_shards(docs.limit(0)).count() == 0
