@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.llm.decontaminate import find_benchmark_passages
 from daypanel.llm.language_model import score_texts
+from daypanel.llm.mixing import mix_sources, repeating_weights
 from daypanel.llm.near_duplicates import near_duplicate_components
 from daypanel.llm.packing import pack
 from daypanel.llm.pseudonyms import pseudonymise
@@ -15,6 +18,8 @@ from daypanel.llm.quality_rules import apply_quality_rules
 from daypanel.llm.repeats import find_repeats
 from daypanel.llm.secret_scan import find_secrets
 from daypanel.llm.shards import assign_shards
+from daypanel.llm.token_alignment import BYTES_PER_BLOCK, align_tokens, with_pair_counts
+from daypanel.session import run_folder
 from daypanel.sources.tables import table_path
 
 PSEUDONYM_KEY_CONF = "spark.daypanel.pseudonymKey"
@@ -139,3 +144,46 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its pairs of tokens are.
+
+    ``tokenizers`` is the folder of the two vocabulary files on every machine; without it, the
+    environment variable TOKENIZER_DIR names it.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    aligned = align_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+    def tokens(side: str) -> Column:
+        return F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side]))
+
+    def listed(group: Column) -> Column:
+        return F.concat(F.array_join(group["a"], ","), F.lit("|"), F.array_join(group["b"], ","))
+
+    written = F.array_join(F.transform("groups", listed), ";")
+    digest = F.when(F.size("groups") > 0, F.sha2(written, 256)).otherwise("")
+    path = f"{run_folder(spark, 'token_alignment')}/documents"
+    aligned.select(
+        "doc_id",
+        tokens("a").alias("n_a"),
+        tokens("b").alias("n_b"),
+        F.size("groups").cast("long").alias("n_groups"),
+        F.aggregate("times", F.lit(0).cast("long"), lambda n, t: n + t).alias("n_links"),
+        digest.alias("groups_sha256"),
+        "pairs",
+        "times",
+    ).write.parquet(path)
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counted = with_pair_counts(spark.read.parquet(path), n_bytes // BYTES_PER_BLOCK + 1)
+    return counted.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mixture takes in which the sources weigh 1, 2, 3 by turns."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text", "source")
+    mixed = mix_sources(docs, repeating_weights(docs, (1, 2, 3)))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
