@@ -49,6 +49,11 @@ def with_targets(sources: DataFrame, total: int, most_repeats: int) -> DataFrame
         n_full, level = n, (total - given) / weight if weight else level
 
 
+def to_each_task(sources: DataFrame) -> DataFrame:
+    """A stored table of sources, for a join without moving the other side if it has a moderate number of rows."""
+    return F.broadcast(sources) if sources.count() <= SOURCES_TO_BROADCAST else sources
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
@@ -85,15 +90,13 @@ def mix_sources(
             "rounds": F.when(F.col("source_size") > 0, F.expr("cast(round(target) as long) div source_size")).otherwise(0),
             "rest": F.when(F.col("source_size") > 0, budget % F.col("source_size")).otherwise(0),
         }
-    )
-    running = with_running(placed, ["name"], ["drawn"], {"through": F.col("words")}).join(sources, "name")
+    ).checkpoint()
+    running = with_running(placed, ["name"], ["drawn"], {"through": F.col("words")}).join(to_each_task(sources), "name")
     before = F.col("through") - F.col("words")
     cut = running.where((before <= F.col("rest")) & (F.col("rest") < F.col("through"))).select(
         "name", F.col("drawn").alias("cut"), F.floor((F.col("rest") - before) / F.col("n_rows")).alias("cut_words")
     )
-    plan = sources.join(cut, "name", "left").drop("weight", "rest").checkpoint()
-    if plan.count() <= SOURCES_TO_BROADCAST:
-        plan = F.broadcast(plan)
+    plan = to_each_task(sources.join(cut, "name", "left").drop("weight", "rest").checkpoint())
 
     kept = [c for c in docs.columns if c.lower() not in ADDED]
     rows = docs.select(
