@@ -156,20 +156,13 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str, tokenizers: str | Non
     docs = table(spark, data_dir, "documents", "doc_id", "text")
     aligned = align_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
 
-    def tokens(side: str) -> Column:
-        return F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side]))
-
-    def listed(group: Column) -> Column:
-        return F.concat(F.array_join(group["a"], ","), F.lit("|"), F.array_join(group["b"], ","))
-
-    written = F.array_join(F.transform("groups", listed), ";")
-    digest = F.when(F.size("groups") > 0, F.sha2(written, 256)).otherwise("")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     path = f"{run_folder(spark, 'token_alignment')}/documents"
     aligned.select(
         "doc_id",
-        tokens("a").alias("n_a"),
-        tokens("b").alias("n_b"),
-        F.size("groups").cast("long").alias("n_groups"),
+        "n_a",
+        "n_b",
+        "n_groups",
         F.aggregate("times", F.lit(0).cast("long"), lambda n, t: n + t).alias("n_links"),
         digest.alias("groups_sha256"),
         "pairs",

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 BYTES_PER_BLOCK = 32_000_000
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_SPACE = re.compile(r"\s{5000}")
-ALIGNED = "struct<groups:array<struct<a:array<int>,b:array<int>>>,pairs:array<long>,times:array<int>>"
+ADDED = {"n_a": "long", "n_b": "long", "n_groups": "long", "groups": "string", "pairs": "array<long>", "times": "array<int>"}
 
-Encoder = Callable[[list[str]], list[list[int]]]
+Encoder = Callable[[str], list[int]]
 
 
 @lru_cache(maxsize=4)
@@ -48,12 +48,11 @@ def byte_bpe(path: str) -> tuple[Encoder, list[bytes]]:
     slower = Tokenizer.from_file(path)
     slower.encode_special_tokens = True
 
-    def encode(texts: list[str]) -> list[list[int]]:
+    def encode(text: str) -> list[int]:
         """The faster library's word pattern runs out of stack on very long white space."""
-        return [
-            slower.encode(t, add_special_tokens=False).ids if LONG_SPACE.search(t) else encoding.encode_ordinary(t)
-            for t in texts
-        ]
+        if LONG_SPACE.search(text):
+            return slower.encode(text, add_special_tokens=False).ids
+        return encoding.encode_ordinary(text)
 
     return encode, [vocabulary.get(i, b"") for i in range(max([*vocabulary, *special]) + 1)]
 
@@ -70,7 +69,7 @@ def piece_bpe(path: str) -> tuple[Encoder, list[bytes]]:
         else model.id_to_piece(i).replace("▁", " ").encode()
         for i in range(model.get_piece_size())
     ]
-    return (lambda texts: model.encode(texts, num_threads=1)), pieces
+    return model.encode, pieces
 
 
 def galloping_ranks(drive: list[int], into: list[int]) -> list[int]:
@@ -81,10 +80,11 @@ def galloping_ranks(drive: list[int], into: list[int]) -> list[int]:
     """
     ranks, low, n = [], 0, len(into)
     for number in drive:
-        high, step = low, 1
-        while high < n and into[high] < number:
-            low, high, step = high + 1, high + step, step * 2
-        low = bisect_left(into, number, low, min(high, n))
+        if low < n and into[low] < number:
+            high, step = low + 1, 1
+            while high < n and into[high] < number:
+                low, high, step = high, high + step, step * 2
+            low = high if high == low + 1 else bisect_left(into, number, low + 1, min(high, n))
         ranks.append(low)
     return ranks
 
@@ -107,64 +107,64 @@ def meet(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(common) + 1, last[common] + 1, a_link, b_link
 
 
+def written_groups(a: np.ndarray, b: np.ndarray, a_cut: np.ndarray, b_cut: np.ndarray, decimals: np.ndarray) -> bytes:
+    """The ids of each group as ``a1,a2|b1``, joined by semicolons; ``decimals`` has each id's digits."""
+    a_sizes, b_sizes = np.diff(a_cut, prepend=0), np.diff(b_cut, prepend=0)
+    a_at = np.arange(len(a)) + np.repeat(b_cut - b_sizes, a_sizes)
+    b_at = np.arange(len(b)) + np.repeat(a_cut, b_sizes)
+    ids, mark = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+    ids[a_at], ids[b_at] = a, b
+    mark[a_at[a_cut - 1]], mark[b_at[b_cut - 1]] = ord("|"), ord(";")
+    characters = np.column_stack([decimals[ids], mark])
+    return characters[characters != 0].tobytes()[:-1]
+
+
 def align_tokens(docs: DataFrame, byte_bpe_file: str, piece_bpe_file: str, text: str = "text") -> DataFrame:
     """``docs`` with the tokens of both tokenizers for a space and the text, aligned by byte offsets.
 
-    ``groups`` lists the token ids of a (byte BPE) and b (pieces) between offsets where tokens of
-    both end. ``pairs`` holds, ascending, each pair of ids whose tokens share a byte, as a's id
-    times 2^32 plus b's, and ``times`` how often they do. Null and empty texts, and texts that
-    either tokenizer doesn't give back byte by byte, have empty lists. Columns of ``docs`` with
-    these names (in either case) are replaced; the others pass through.
+    ``groups`` writes down the token ids of a (byte BPE) and b (pieces) between offsets where tokens
+    of both end, as in ``a1,a2|b1;a3|b2,b3``; ``n_a``, ``n_b`` and ``n_groups`` count them. ``pairs``
+    holds, ascending, each pair of ids whose tokens share a byte, as a's id times 2^32 plus b's, and
+    ``times`` how often they do. Null and empty texts, and texts that either tokenizer doesn't give
+    back byte by byte, have zeros, an empty string and empty lists. Columns of ``docs`` with these
+    names (in either case) are replaced; the others pass through.
     """
 
     def evaluate(texts: pa.Array) -> pa.Array:
         encode_a, a_bytes = byte_bpe(byte_bpe_file)
         encode_b, b_bytes = piece_bpe(piece_bpe_file)
         a_size, b_size = (np.array([len(t) for t in v]) for v in (a_bytes, b_bytes))
-        a_ids, b_ids, a_cuts, b_cuts, n_groups = [], [], [[0]], [[0]], [0]
-        pairs, times, n_pairs = [], [], [0]
-        a_before = b_before = 0
-        plain = [t or "" for t in texts.to_pylist()]
-        for content, a, b in zip(plain, encode_a([" " + t for t in plain]), encode_b(plain)):
+        n_ids = max(len(a_bytes), len(b_bytes))
+        decimals = np.arange(n_ids).astype(f"S{len(str(n_ids))}").view(np.uint8).reshape(n_ids, -1)
+        counts, groups, pairs, times = [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for content in texts:
+            content = content.as_py() or ""
             raw = b" " + content.encode()
+            a, b = encode_a(" " + content), encode_b(content)
             if not content or b"".join([a_bytes[i] for i in a]) != raw or b"".join([b_bytes[i] for i in b]) != raw:
-                n_groups.append(0)
-                n_pairs.append(0)
+                counts.append((0, 0, 0, 0))
+                groups.append(b"")
                 continue
             a, b = np.array(a), np.array(b)
             a_cut, b_cut, a_link, b_link = meet(np.cumsum(a_size[a]), np.cumsum(b_size[b]))
-            a_ids.append(a)
-            b_ids.append(b)
-            a_cuts.append(a_cut + a_before)
-            b_cuts.append(b_cut + b_before)
-            a_before, b_before = a_before + len(a), b_before + len(b)
-            n_groups.append(len(a_cut))
+            groups.append(written_groups(a, b, a_cut, b_cut, decimals))
             pair, count = np.unique(a[a_link] << 32 | b[b_link], return_counts=True)
             pairs.append(pair)
-            times.append(count)
-            n_pairs.append(len(pair))
-
-        def flat(parts: list, kind: type) -> np.ndarray:
-            return np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
-
-        def lists(ends: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-
-        a_groups, b_groups = (
-            lists(flat(cuts, np.int32), flat(ids, np.int32)) for cuts, ids in ((a_cuts, a_ids), (b_cuts, b_ids))
-        )
-        groups = pa.StructArray.from_arrays([a_groups, b_groups], ["a", "b"])
-        ends = np.cumsum(n_pairs)
-        columns = [lists(np.cumsum(n_groups), groups), lists(ends, flat(pairs, np.int64)), lists(ends, flat(times, np.int32))]
-        return pa.StructArray.from_arrays(columns, ["groups", "pairs", "times"])
-
-    aligned = F.arrow_udf(evaluate, ALIGNED).asNondeterministic()
-    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("groups", "pairs", "times")]
+            times.append(count.astype(np.int32))
+            counts.append((len(a), len(b), len(a_cut), len(pair)))
+        n_a, n_b, n_groups, n_pairs = np.array(counts, np.int64).reshape(-1, 4).T
+        ends = pa.array(np.cumsum(np.concatenate([[0], n_pairs])), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, np.concatenate(parts)) for parts in (pairs, times)]
+        columns = [*(pa.array(n) for n in (n_a, n_b, n_groups)), pa.array(groups, pa.binary()).cast(pa.string()), *lists]
+        return pa.StructArray.from_arrays(columns, list(ADDED))
+
+    kind = "struct<" + ",".join(f"{n}:{t}" for n, t in ADDED.items()) + ">"
+    aligned = F.arrow_udf(evaluate, kind).asNondeterministic()
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ADDED]
     name = "_aligned"
     while name in map(str.lower, docs.columns):
         name = f"_{name}"
-    found = docs.select(*kept, aligned(F.col(text)).alias(name))
-    return found.select(*kept, f"{name}.groups", f"{name}.pairs", f"{name}.times")
+    return docs.select(*kept, aligned(F.col(text)).alias(name)).select(*kept, *(f"{name}.{n}" for n in ADDED))
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:

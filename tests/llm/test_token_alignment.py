@@ -36,7 +36,7 @@ def test_token_bytes_and_ids_are_those_of_the_vocabulary_files(folder):
     plain = Tokenizer.from_file(f"{folder}/{A_FILE}")
     plain.encode_special_tokens = True
     texts = [prose(1, 300), " <|endoftext|> it's\t\té漢字 \U0001f600  x\n\n 123", " " * 20_000 + "end", "▁ a\x00b"]
-    got = encode(texts)
+    got = [encode(t) for t in texts]
     assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
     assert [b"".join(token_bytes[i] for i in ids).decode() for ids in got] == texts
 
@@ -92,7 +92,7 @@ def test_odd_rows_and_empty_tables(spark, tmp_path, folder):
     files = (f"{folder}/{A_FILE}", f"{folder}/{B_FILE}")
     docs = odd_documents(spark).selectExpr("*", "1 as Groups", "2 as _aligned")
     aligned = align_tokens(docs, *files)
-    assert aligned.columns == [*(c for c in docs.columns if c != "Groups"), "groups", "pairs", "times"]
+    assert aligned.columns == [*(c for c in docs.columns if c != "Groups"), "n_a", "n_b", "n_groups", "groups", "pairs", "times"]
     rows = aligned.collect()
     assert len(rows) == docs.count() and all(bool(r.groups) == bool(r.text) for r in rows)
     assert pair_counts(aligned).where("n_docs < 1").isEmpty()
