@@ -1,17 +1,11 @@
 """Imputation of missing daily means: chained Bayesian ridge regressions and nearest neighbours.
 
-Iterative imputation (chained equations, van Buuren and Groothuis-Oudshoorn 2011) needs
-only second moments: for each column and round, one aggregate returns the means and the
-co-moments (``covar_pop``) of the column and its predictors over rows where the column is
-observed. The driver solves the small Bayesian ridge problem (evidence maximisation,
-MacKay 1992) from the eigen-decomposition of that Gram matrix and applies the fill as one
-column expression. Lineage is cut with ``checkpoint()`` after every column visit.
-
-Neighbour imputation (Troyanskaya et al. 2001) compares recipients with donors inside
-blocks: rows are hashed to blocks (or grouped by participant), every (recipient block,
-donor block) pair is one ``applyInPandas`` task that keeps only its local top-k donors per
-cell, and a window over the merged candidates picks the global top-k. No pair of rows is
-ever emitted as a row.
+Iterative imputation (chained equations, van Buuren and Groothuis-Oudshoorn 2011) needs only
+the second moments of each pattern of missing columns. From those few small matrices the driver
+solves the Bayesian ridge regressions (evidence maximisation, MacKay 1992) of all rounds.
+
+Neighbour imputation (Troyanskaya et al. 2001) takes the mean of the most similar rows that
+have the value, found by an exact search over value ranges or within one participant.
 """
 
 from __future__ import annotations
@@ -20,10 +14,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from daypanel.operators.neighbours import ROWS_PER_RANGE, nearest_in_blocks, nearest_neighbours, numbered
 from daypanel.session import checkpoint_dir
 
 # Bayesian ridge defaults: Gamma priors on noise and weight precisions, iteration limits.
@@ -63,54 +57,80 @@ def bayesian_ridge_from_moments(n: int, mean_x: np.ndarray, mean_y: float, gram:
     return coef, float(mean_y - mean_x @ coef)
 
 
-def _greatest(cols: list):
-    return cols[0] if len(cols) == 1 else F.greatest(*cols)
+Moments = dict[bytes, np.ndarray]
 
 
-def _moments(df: DataFrame, target: str, predictors: Sequence[str], observed: str, shift: dict[str, float]) -> dict:
-    """Centred second moments of (predictors, target) over rows where ``observed`` holds.
+def pattern_moments(rows: DataFrame, columns: Sequence[str]) -> tuple[Moments, np.ndarray, float]:
+    """(moments, origin, largest): second moments for each pattern of missing values, in one pass.
 
-    Each partition sums the shifted values and their outer products in NumPy and emits one
-    flat array; the arrays are added position by position in a small grouped aggregate.
-    Shifting by a value near each mean keeps the sums well conditioned.
+    A pattern has a byte per column, 1 where the value is missing. Its matrix holds the sums of all
+    products of 1 and the columns' differences from ``origin``, missing ones as 0; ``largest`` is the
+    largest absolute value. There are at most as many patterns as combinations of columns with nulls.
     """
-    cols = [*predictors, target]
-    ref = np.array([shift[c] for c in cols], dtype=float)
-    q = len(cols)
+    columns = list(columns)
+    one = rows.select(*columns).first()
+    origin = np.array([0.0 if v is None else float(v) for v in one or [0.0] * len(columns)])
 
     def partial(batches):
-        n, s1, s2 = 0, np.zeros(q), np.zeros((q, q))
-        for pdf in batches:
-            z = pdf[cols].to_numpy(dtype=float) - ref
-            n += len(z)
-            s1 += z.sum(axis=0)
-            s2 += z.T @ z
-        yield pd.DataFrame({"m": [np.concatenate([[float(n)], s1, s2.reshape(-1)]).tolist()]})
-
-    rows = df.filter(F.col(observed)).select(*cols)
-    summed = (
-        rows.mapInPandas(partial, "m array<double>")
-        .select(F.posexplode("m").alias("i", "v"))
-        .groupBy("i").agg(F.sum("v").alias("v"))
-        .collect()
-    )
-    flat = np.zeros(1 + q + q * q)
-    for r in summed:
-        flat[r["i"]] = r["v"]
-    n = int(round(flat[0]))
-    s1 = flat[1:1 + q]
-    s2 = flat[1 + q:].reshape(q, q)
-    mean_z = s1 / n if n else np.zeros(q)
-    centred = s2 - np.outer(s1, mean_z)
-    p = len(predictors)
-    return {
-        "n": n,
-        "mean_x": ref[:p] + mean_z[:p],
-        "mean_y": float(ref[p] + mean_z[p]),
-        "gram": centred[:p, :p],
-        "xy": centred[:p, p],
-        "yy": float(centred[p, p]),
-    }
+        found: dict[bytes, np.ndarray] = {}
+        largest = 0.0
+        for frame in batches:
+            x = frame.to_numpy(float)
+            largest = np.nanmax(np.abs(x), initial=largest)
+            for pattern, held in by_pattern(x):
+                z = np.column_stack([np.ones(len(held)), np.nan_to_num(x[held] - origin)])
+                found[pattern] = found.get(pattern, 0.0) + z.T @ z
+        yield pd.DataFrame({"pattern": list(found), "moments": [m.ravel() for m in found.values()], "largest": largest})
+
+    def added(parts: pd.DataFrame) -> pd.DataFrame:
+        return parts.head(1).assign(moments=[np.sum(parts["moments"].to_list(), axis=0)], largest=parts["largest"].max())
+
+    schema = "pattern binary, moments array<double>, largest double"
+    sums = rows.select(*columns).mapInPandas(partial, schema).groupBy("pattern").applyInPandas(added, schema).collect()
+    size = len(columns) + 1
+    moments = {bytes(r["pattern"]): np.array(r["moments"]).reshape(size, size) for r in sums}
+    return moments, origin, max((r["largest"] for r in sums), default=0.0)
+
+
+def by_pattern(x: np.ndarray) -> list[tuple[bytes, np.ndarray]]:
+    """Each pattern of missing values with the numbers of the rows that have it."""
+    patterns, which = np.unique(np.isnan(x).astype(np.uint8), axis=0, return_inverse=True)
+    return [(p.tobytes(), np.flatnonzero(which.ravel() == k)) for k, p in enumerate(patterns)]
+
+
+def chained_rounds(moments: Moments, n_columns: int, max_rounds: int) -> list[dict[bytes, np.ndarray]]:
+    """For each round, the first being the start, each pattern's map from (1, observed values) to complete rows.
+
+    A filled cell is a linear function of the row's observed cells, so all regressions of all
+    rounds follow from the patterns' second moments.
+    """
+    total = sum(moments.values())
+    missing = {p: np.frombuffer(p, np.uint8).astype(bool) for p in moments}
+    n_missing = sum(missing[p] * m[0, 0] for p, m in moments.items())
+    means = total[0, 1:] / np.maximum(total[0, 0] - n_missing, 1)
+    maps = {}
+    for p, gone in missing.items():
+        maps[p] = np.diag(np.concatenate([[1.0], ~gone]))
+        maps[p][1:, 0] = np.where(gone, means, 0.0)
+    rounds = [maps]
+    order = sorted(np.flatnonzero(n_missing), key=lambda c: (n_missing[c], c))
+    for _ in range(max_rounds):
+        maps = {p: m.copy() for p, m in maps.items()}
+        for c in order:
+            s = sum((maps[p] @ m @ maps[p].T for p, m in moments.items() if not missing[p][c]), np.zeros_like(total))
+            n = max(s[0, 0], 1.0)
+            mean = s[0, 1:] / n
+            centred = s[1:, 1:] - n * np.outer(mean, mean)
+            others = np.arange(n_columns) != c
+            weights, intercept = bayesian_ridge_from_moments(
+                int(s[0, 0]), mean[others], mean[c], centred[np.ix_(others, others)], centred[others, c], centred[c, c]
+            )
+            line = np.concatenate([[intercept], np.insert(weights, c, 0.0)])
+            for p in maps:
+                if missing[p][c]:
+                    maps[p][c + 1] = line @ maps[p]
+        rounds.append(maps)
+    return rounds
 
 
 def impute_iterative(df: DataFrame, columns: Sequence[str], keys: Sequence[str], max_rounds: int = 10,
@@ -122,152 +142,102 @@ def impute_iterative(df: DataFrame, columns: Sequence[str], keys: Sequence[str],
     over its observed rows, and its null cells are replaced by the predictions. Rounds stop
     after ``max_rounds`` or once the largest change of a filled cell falls below ``tol``
     times the largest absolute observed value. Observed cells never change.
+
+    One pass over the rows gathers their moments, from which all rounds are solved; a second one
+    measures what each round changes; the last fills the cells.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
     columns = list(columns)
-    first = df.agg(
-        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{c}") for c in columns],
-        *[F.avg(c).alias(f"mean_{c}") for c in columns],
-        F.max(_greatest([F.abs(F.col(c)) for c in columns])).alias("_maxabs"),
-    ).first()
-    nulls = {c: first[f"null_{c}"] for c in columns}
-    order = sorted([c for c in columns if nulls[c] > 0], key=lambda c: (nulls[c], columns.index(c)))
-    if not order:
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
+    moments, origin, largest = pattern_moments(df, columns)
+    gone = [c for k, c in enumerate(columns) if any(p[k] for p in moments)]
+    if not gone:
         return df
-    threshold = tol * float(first["_maxabs"] or 0.0)
-    means = {c: float(first[f"mean_{c}"] or 0.0) for c in columns}
-    work = df.select(
-        *keys, *[c for c in df.columns if c not in keys and c not in columns],
-        *[F.col(c).isNotNull().alias(f"_obs_{c}") for c in order],
-        *[F.coalesce(F.col(c), F.lit(first[f"mean_{c}"])).alias(c) if c in order else F.col(c) for c in columns],
-    ).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        previous = work.select(*keys, *[F.col(c).alias(f"_prev_{c}") for c in order])
-        for c in order:
-            predictors = [x for x in columns if x != c]
-            m = _moments(work, c, predictors, f"_obs_{c}", means)
-            coef, intercept = bayesian_ridge_from_moments(m["n"], m["mean_x"], m["mean_y"], m["gram"], m["xy"], m["yy"])
-            pred = F.lit(float(intercept))
-            for w, x in zip(coef, predictors):
-                pred = pred + F.lit(float(w)) * F.col(x)
-            work = work.withColumn(c, F.when(F.col(f"_obs_{c}"), F.col(c)).otherwise(pred)).checkpoint(eager=True)
-        change = work.join(previous, list(keys)).agg(
-            F.max(_greatest([F.when(~F.col(f"_obs_{c}"), F.abs(F.col(c) - F.col(f"_prev_{c}"))).otherwise(F.lit(0.0))
-                             for c in order])).alias("d")
-        ).first()["d"]
-        if change is not None and change < threshold:
-            break
-    return work.drop(*[f"_obs_{c}" for c in order])
-
-
-def _knn_schema(key_fields: list[T.StructField]) -> T.StructType:
-    return T.StructType(
-        [T.StructField("r_key", T.LongType()), T.StructField("col", T.IntegerType()), T.StructField("dist", T.DoubleType())]
-        + [T.StructField(f"d_{f.name}", f.dataType) for f in key_fields]
-        + [T.StructField("value", T.DoubleType())]
-    )
-
-
-def _local_top_k(columns: list[str], targets: list[int], k: int, keys: list[str], schema: T.StructType):
-    """Per (recipient block, donor block): each recipient cell's k nearest local donors."""
-    p = len(columns)
-    names = [f.name for f in schema.fields]
-
-    def empty(pdf: pd.DataFrame) -> pd.DataFrame:
-        frame = {"r_key": np.array([], dtype=np.int64), "col": np.array([], dtype=np.int32), "dist": np.array([], dtype=float)}
-        for kc in keys:
-            frame[f"d_{kc}"] = pdf[kc].iloc[0:0].to_numpy()
-        frame["value"] = np.array([], dtype=float)
-        return pd.DataFrame(frame)[names]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        rec = pdf[pdf["_role"] == 0]
-        don = pdf[pdf["_role"] == 1].sort_values(keys, kind="mergesort")
-        if rec.empty or don.empty:
-            return empty(pdf)
-        rx = rec[columns].to_numpy(dtype=float)
-        dx = don[columns].to_numpy(dtype=float)
-        rmask, dmask = ~np.isnan(rx), ~np.isnan(dx)
-        r0, d0 = np.where(rmask, rx, 0.0), np.where(dmask, dx, 0.0)
-        rm, dm = rmask.astype(float), dmask.astype(float)
-        shared = rm @ dm.T
-        sq = np.clip((r0**2) @ dm.T + rm @ (d0**2).T - 2.0 * r0 @ d0.T, 0.0, None)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            dist = np.sqrt(p / shared * sq)
-        dist[shared == 0] = np.inf
-        rkeys = rec["_key"].to_numpy()
-        dkeys = don["_key"].to_numpy()
-        dkey_cols = [don[kc].to_numpy() for kc in keys]
-        pos = np.arange(len(don))
-        parts = []
-        for t in targets:
-            need = np.isnan(rx[:, t])
-            if not need.any():
-                continue
-            dd = np.where(dmask[:, t][None, :] & (rkeys[need][:, None] != dkeys[None, :]), dist[need], np.inf)
-            kk = min(k, dd.shape[1])
-            # donors are sorted by key, so a stable sort on distance breaks ties by key
-            idx = np.argsort(dd, axis=1, kind="stable")[:, :kk]
-            picked = np.take_along_axis(dd, idx, axis=1)
-            ok = np.isfinite(picked)
-            rows, js = np.nonzero(ok)
-            di = idx[rows, js]
-            frame = {"r_key": rkeys[need][rows], "col": np.full(len(rows), t, dtype=np.int32), "dist": picked[rows, js]}
-            for kc, arr in zip(keys, dkey_cols):
-                frame[f"d_{kc}"] = arr[pos[di]]
-            frame["value"] = dx[di, t]
-            parts.append(pd.DataFrame(frame))
-        if not parts:
-            return empty(pdf)
-        return pd.concat(parts, ignore_index=True)[names]
-
-    return run
+    rounds = chained_rounds(moments, len(columns), max_rounds)
+
+    def filled(x: np.ndarray, maps: dict[bytes, np.ndarray]) -> np.ndarray:
+        out = x.copy()
+        for pattern, held in by_pattern(x):
+            row = np.column_stack([np.ones(len(held)), np.nan_to_num(x[held] - origin)])
+            out[held] = np.where(np.isnan(x[held]), (row @ maps[pattern].T)[:, 1:] + origin, x[held])
+        return out
+
+    def changes(batches):
+        most = np.zeros(len(rounds) - 1)
+        for frame in batches:
+            steps = [filled(frame.to_numpy(float), maps) for maps in rounds]
+            most = np.maximum(most, [np.abs(b - a).max(initial=0.0) for a, b in zip(steps, steps[1:])])
+        yield pd.DataFrame({"round": range(len(most)), "change": most})
+
+    with_gaps = df.select(*columns).where(" or ".join(f"`{c}` is null" for c in gone))
+    changed = with_gaps.mapInPandas(changes, "round int, change double").groupBy("round").agg(F.max("change").alias("change"))
+    settled = changed.where(F.col("change") < tol * largest).agg(F.min("round")).first()[0]
+    last = rounds[-1] if settled is None else rounds[settled + 1]
+
+    def complete(frame: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(filled(frame.to_numpy(float), last), columns=columns)[gone]
+
+    cells = F.pandas_udf(complete, ", ".join(f"`{c}` double" for c in gone))(F.struct(*columns)).alias("_filled")
+    held = df.select("*", cells)
+    return held.select(*(F.col(f"_filled.{c}").alias(c) if c in gone else c for c in df.columns))
+
+
+def shared_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``sqrt(p / m * sum of squared differences)`` over the m of p coordinates that two rows both have."""
+    total, shared = np.zeros((len(a), len(b))), np.zeros((len(a), len(b)))
+    for x, y in zip(a.T, b.T):
+        gap = x[:, None] - y[None, :]
+        both = ~np.isnan(gap)
+        shared += both
+        total += np.where(both, gap, 0.0) ** 2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(shared > 0, np.sqrt(a.shape[1] / shared * total), np.inf)
+
+
+def widest_direction(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """Weights of unit length for the complete ``columns`` along which the rows differ most."""
+    if not columns:
+        return {}
+    moments = sum(pattern_moments(rows, columns)[0].values())
+    mean = moments[0, 1:] / moments[0, 0]
+    spread = moments[1:, 1:] - moments[0, 0] * np.outer(mean, mean)
+    return dict(zip(columns, map(float, np.linalg.eigh(spread)[1][:, -1])))
 
 
 def impute_knn(df: DataFrame, columns: Sequence[str], targets: Sequence[str], keys: Sequence[str], k: int = 5,
-               block: str | None = None, block_rows: int = 2048) -> DataFrame:
+               block: str | None = None, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Fill nulls of ``targets`` with the mean of the ``k`` nearest donors having that value.
 
     Distance over the coordinates both rows have: ``sqrt(p / m * sum of squared differences)``
     (``m`` shared, ``p`` all columns); donors sharing nothing are skipped; equal distances
     are ordered by ``keys``. With no donor the column mean is used. ``block`` restricts
     donors to rows with the same value of that column (e.g. the participant); its fallback
-    is the mean within the block, then the overall mean. Without ``block``, rows are hashed
-    into blocks of about ``block_rows`` rows and every block pair is one task.
+    is the mean within the block, then the overall mean.
+
+    Without ``block``, donors are searched by ranges of the direction in which the columns without
+    nulls differ most: rows that lie further apart there than the k-th donor found are never
+    compared. If every column has nulls, all rows are.
     """
     columns, targets, keys = list(columns), list(targets), list(keys)
-    t_idx = [columns.index(t) for t in targets]
-    keyed = df.select(*keys, *columns).withColumn("_key", F.xxhash64(*keys))
-    need_any = F.lit(False)
-    for t in targets:
-        need_any = need_any | F.col(t).isNull()
-    if block is not None:
-        rec = keyed.filter(need_any).withColumn("_rb", F.col(block).cast("string")).withColumn("_db", F.lit(0))
-        don = keyed.withColumn("_rb", F.col(block).cast("string")).withColumn("_db", F.lit(0))
+    rows = numbered(df.select(*keys, *columns), keys)
+    counts = rows.agg(F.count("*").alias("_n"), *[F.count(c).alias(c) for c in columns]).first()
+    missing = [t for t in targets if counts[t] < counts["_n"]]
+    if not missing:
+        return rows.select(*keys, *columns)
+    weights = {} if block else widest_direction(rows, [c for c in columns if counts[c] == counts["_n"]])
+    position = sum((F.col(c) * w for c, w in weights.items()), F.lit(0.0))
+    cells = F.explode(F.array(*[F.struct(F.lit(t).alias("group"), F.col(t).cast("double").alias("value")) for t in missing]))
+    inside = [F.col(block).cast("string").alias("_block")] if block else []
+    long = rows.select("row", *inside, position.alias("position"), *columns, cells.alias("_c")).select("*", "_c.*").drop("_c")
+    donors, recipients = long.where("value is not null"), long.where("value is null").drop("value")
+    if block:
+        found = nearest_in_blocks(donors, recipients, ["_block", "group"], columns, shared_distance, k)
     else:
-        n = keyed.count()
-        nb = max(1, int(np.ceil(n / block_rows)))
-        blocks = F.array(*[F.lit(i) for i in range(nb)])
-        b = F.pmod(F.col("_key"), F.lit(nb)).cast("int")
-        rec = keyed.filter(need_any).withColumn("_rb", b.cast("string")).withColumn("_db", F.explode(blocks))
-        don = keyed.withColumn("_db", b).withColumn("_rb", F.explode(blocks)).withColumn("_rb", F.col("_rb").cast("string"))
-    both = rec.withColumn("_role", F.lit(0)).unionByName(don.withColumn("_role", F.lit(1)))
-    both = both.select("_rb", "_db", "_role", "_key", *keys, *columns)
-    schema = _knn_schema([df.schema[kc] for kc in keys])
-    cand = both.groupBy("_rb", "_db").applyInPandas(_local_top_k(columns, t_idx, k, keys, schema), schema)
-    w = Window.partitionBy("r_key", "col").orderBy("dist", *[f"d_{kc}" for kc in keys])
-    top = cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-    fills = top.groupBy("r_key", "col").agg(F.avg("value").alias("fill"))
-    wide = fills.groupBy("r_key").pivot("col", t_idx).agg(F.first("fill"))
-    out = keyed.join(wide, keyed["_key"] == wide["r_key"], "left")
-    overall = df.agg(*[F.avg(t).alias(f"_all_{t}") for t in targets])
-    out = out.crossJoin(F.broadcast(overall))
-    if block is not None:
-        per_block = df.groupBy(block).agg(*[F.avg(t).alias(f"_blk_{t}") for t in targets])
-        out = out.join(per_block, block, "left")
-    filled = {}
-    for t, i in zip(targets, t_idx):
-        fallback = F.col(f"_all_{t}") if block is None else F.coalesce(F.col(f"_blk_{t}"), F.col(f"_all_{t}"))
-        filled[t] = F.when(F.col(t).isNotNull(), F.col(t)).otherwise(F.coalesce(F.col(str(i)), fallback))
-    return out.withColumns(filled).select(*keys, *columns)
+        found = nearest_neighbours(donors, recipients, columns, shared_distance, k, rows_per_range)
+    fills = found.groupBy("row").pivot("group", missing).agg(F.avg("value"))
+    out = rows.join(fills.withColumnsRenamed({t: f"_near_{t}" for t in missing}), "row", "left")
+    out = out.crossJoin(F.broadcast(rows.agg(*[F.avg(t).alias(f"_all_{t}") for t in missing])))  # one row
+    if block:
+        out = out.join(rows.groupBy(block).agg(*[F.avg(t).alias(f"_own_{t}") for t in missing]), block, "left")
+    steps = ["_near_", "_own_", "_all_"] if block else ["_near_", "_all_"]
+    return out.withColumns({t: F.coalesce(t, *[f"{s}{t}" for s in steps]) for t in missing}).select(*keys, *columns)

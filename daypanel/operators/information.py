@@ -2,10 +2,8 @@
 
 For each feature, the points (x, y) are scaled to unit variance and jittered by a tiny,
 key-derived noise so ties break the same way on every run. Each point's distance to its
-k-th nearest neighbour in the max norm, and then the number of points strictly within that
-distance along each axis, are found by comparing blocks of points: every (recipient block,
-donor block) pair of a feature is one ``applyInPandas`` task that returns only a few
-numbers per recipient. The estimate ``psi(N) + psi(k) - mean(psi(nx + 1) + psi(ny + 1))``
+k-th nearest neighbour in the max norm comes from a search over ranges of x; the number of points
+strictly within that distance along each axis comes from ranks among the sorted values. The estimate ``psi(N) + psi(k) - mean(psi(nx + 1) + psi(ny + 1))``
 (floored at 0) is then a grouped aggregate with a native digamma expression.
 """
 
@@ -14,15 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from daypanel.session import checkpoint_dir
+from daypanel.operators.neighbours import ROWS_PER_RANGE, nearest_neighbours, numbered
+from daypanel.operators.ranks import value_counts_below
 
 NOISE = 1e-10
-BLOCK_ROWS = 2048
 
 
 def digamma(x: Column) -> Column:
@@ -44,94 +40,47 @@ def _unit_normal(seed: int, *cols: Column) -> Column:
     return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * np.pi * u2)
 
 
-def _pairs(points: DataFrame, block_rows: int) -> DataFrame:
-    """Recipient/donor copies of each feature's points keyed by (feature, recipient block, donor block)."""
-    sizes = points.groupBy("feature").count().agg(F.max("count")).first()[0] or 0
-    nb = max(1, int(np.ceil(sizes / block_rows)))
-    blocks = F.array(*[F.lit(i) for i in range(nb)])
-    b = F.pmod(F.col("_key"), F.lit(nb)).cast("int")
-    rec = points.withColumn("_rb", b).withColumn("_db", F.explode(blocks)).withColumn("_role", F.lit(0))
-    don = points.withColumn("_db", b).withColumn("_rb", F.explode(blocks)).withColumn("_role", F.lit(1))
-    return rec.unionByName(don)
-
-
-NEIGHBOUR_SCHEMA = T.StructType([
-    T.StructField("feature", T.StringType()), T.StructField("_key", T.LongType()), T.StructField("d", T.DoubleType())
-])
-
-COUNT_SCHEMA = T.StructType([
-    T.StructField("feature", T.StringType()), T.StructField("_key", T.LongType()),
-    T.StructField("nx", T.LongType()), T.StructField("ny", T.LongType()),
-])
-
-
-def _nearest(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        rec, don = pdf[pdf["_role"] == 0], pdf[pdf["_role"] == 1]
-        if rec.empty or don.empty:
-            return pd.DataFrame({"feature": [], "_key": [], "d": []})
-        dx = np.abs(rec["x"].to_numpy()[:, None] - don["x"].to_numpy()[None, :])
-        dy = np.abs(rec["y"].to_numpy()[:, None] - don["y"].to_numpy()[None, :])
-        d = np.maximum(dx, dy)
-        d[rec["_key"].to_numpy()[:, None] == don["_key"].to_numpy()[None, :]] = np.inf
-        kk = min(k, d.shape[1])
-        part = np.partition(d, kk - 1, axis=1)[:, :kk]
-        n = len(rec)
-        out = pd.DataFrame({
-            "feature": np.repeat(rec["feature"].to_numpy(), kk),
-            "_key": np.repeat(rec["_key"].to_numpy(), kk),
-            "d": part.reshape(-1),
-        })
-        return out[np.isfinite(out["d"])] if n else out
-
-    return run
-
-
-def _counts(pdf: pd.DataFrame) -> pd.DataFrame:
-    rec, don = pdf[pdf["_role"] == 0], pdf[pdf["_role"] == 1]
-    if rec.empty or don.empty:
-        return pd.DataFrame({"feature": [], "_key": [], "nx": [], "ny": []})
-    eps = rec["eps"].to_numpy()[:, None]
-    same = rec["_key"].to_numpy()[:, None] == don["_key"].to_numpy()[None, :]
-    nx = ((np.abs(rec["x"].to_numpy()[:, None] - don["x"].to_numpy()[None, :]) < eps) & ~same).sum(axis=1)
-    ny = ((np.abs(rec["y"].to_numpy()[:, None] - don["y"].to_numpy()[None, :]) < eps) & ~same).sum(axis=1)
-    return pd.DataFrame({"feature": rec["feature"].to_numpy(), "_key": rec["_key"].to_numpy(), "nx": nx, "ny": ny})
+def larger_difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The maximum norm between the rows of two matrices."""
+    return np.max([np.abs(x[:, None] - y[None, :]) for x, y in zip(a.T, b.T)], axis=0)
+
+
+def points_within(points: DataFrame, axis: str) -> DataFrame:
+    """(``group``, ``row``, ``n_<axis>``): other points of the group strictly within ``eps`` on one axis.
+
+    The ends of every interval are ranked among all values, which are sorted by range.
+    """
+    ends = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), end.cast("double").alias("at")) for side, end in
+                               ((0, F.col(axis)), (1, F.col(axis) - F.col("eps")), (2, F.col(axis) + F.col("eps")))]))
+    asked = points.select("group", "row", ends.alias("end")).select("group", "row", "end.*")
+    ranks = value_counts_below(asked, ["group"], "at", counted=F.when(F.col("side") == 0, 1).otherwise(0))
+    through = F.when(F.col("side") == 1, -F.col("n_below") - F.col("n_eq")).otherwise(F.col("n_below"))
+    return asked.where("side > 0").join(ranks, ["group", "at"]).groupBy("group", "row").agg((F.sum(through) - 1).alias(f"n_{axis}"))
 
 
 def mutual_information(df: DataFrame, features: Sequence[str], target: str, keys: Sequence[str], k: int = 3,
-                       seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                       seed: int = 0, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Kraskov estimate (first form, max norm) of I(feature; target) in nats, per feature."""
-    keys = list(keys)
-    checkpoint_dir(df.sparkSession)
-    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])
-    long = df.select(*keys, F.col(target).cast("double").alias("y"), F.explode(cells).alias("c")).select(
-        *keys, "c.feature", "c.x", "y"
-    ).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    long = long.withColumn("_key", F.xxhash64(*keys))
-    stats = long.groupBy("feature").agg(
-        F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"), F.count(F.lit(1)).alias("n")
-    )
-    scaled = long.join(F.broadcast(stats), "feature").select(
-        "feature", "_key",
-        F.when(F.col("sx") > 0, F.col("x") / F.col("sx")).otherwise(F.col("x")).alias("x"),
-        F.when(F.col("sy") > 0, F.col("y") / F.col("sy")).otherwise(F.col("y")).alias("y"),
-    )
-    mags = scaled.groupBy("feature").agg(F.avg(F.abs("x")).alias("mx"), F.avg(F.abs("y")).alias("my"))
-    points = scaled.join(F.broadcast(mags), "feature").select(
-        "feature", "_key",
-        (F.col("x") + NOISE * F.greatest(F.lit(1.0), F.col("mx")) * _unit_normal(seed, F.col("_key"), F.col("feature"))).alias("x"),
-        (F.col("y") + NOISE * F.greatest(F.lit(1.0), F.col("my")) * _unit_normal(seed + 7, F.col("_key"))).alias("y"),
-    ).checkpoint(eager=True)
-    pairs = _pairs(points, block_rows)
-    near = pairs.groupBy("feature", "_rb", "_db").applyInPandas(_nearest(k), NEIGHBOUR_SCHEMA)
-    w = Window.partitionBy("feature", "_key").orderBy("d")
-    eps = near.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == k).select("feature", "_key", F.col("d").alias("eps"))
-    with_eps = points.join(eps, ["feature", "_key"]).checkpoint(eager=True)
-    pairs2 = _pairs(with_eps, block_rows).withColumn("eps", F.when(F.col("_role") == 0, F.col("eps")))
-    counts = pairs2.groupBy("feature", "_rb", "_db").applyInPandas(_counts, COUNT_SCHEMA)
-    per_point = counts.groupBy("feature", "_key").agg(F.sum("nx").alias("nx"), F.sum("ny").alias("ny"))
-    s = per_point.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(digamma(F.col("nx") + 1.0) + digamma(F.col("ny") + 1.0)).alias("m")
+    cells = F.array(*[F.struct(F.lit(f).alias("group"), F.col(f).cast("double").alias("x")) for f in features])
+    rows = numbered(df.select(*keys, *features, target), keys)
+    long = rows.select("row", F.xxhash64(*keys).alias("key"), F.col(target).cast("double").alias("y"), F.explode(cells).alias("c"))
+    long = long.select("row", "key", "y", "c.*").where("x is not null and y is not null")
+    stats = long.groupBy("group").agg(*[f(c).alias(f"{n}{c}") for c in "xy" for n, f in (("s", F.stddev_pop), ("m", lambda c: F.avg(F.abs(c))))])
+
+    def jittered(c: str, noise: Column) -> Column:
+        spread = F.when(F.col(f"s{c}") > 0, F.col(f"s{c}")).otherwise(1.0)
+        return (F.col(c) / spread + NOISE * F.greatest(F.lit(1.0), F.col(f"m{c}") / spread) * noise).alias(c)
+
+    points = long.join(F.broadcast(stats), "group").select(  # one row for each feature
+        "group", "row",
+        jittered("x", _unit_normal(seed, F.col("key"), F.col("group"))), jittered("y", _unit_normal(seed + 7, F.col("key"))),
+    ).withColumns({"position": F.col("x"), "value": F.lit(0.0)}).checkpoint()
+    near = nearest_neighbours(points, points.drop("value"), ["x", "y"], larger_difference, k, rows_per_range)
+    eps = near.groupBy("group", "row").agg(F.when(F.count("*") == k, F.max("distance")).alias("eps")).where("eps is not null")
+    reached = points.join(eps, ["group", "row"]).checkpoint()
+    counts = points_within(reached, "x").join(points_within(reached, "y"), ["group", "row"])
+    s = counts.groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(digamma(F.col("n_x") + 1.0) + digamma(F.col("n_y") + 1.0)).alias("m")
     )
     score = digamma(F.col("n").cast("double")) + digamma(F.lit(float(k))) - F.col("m")
-    return s.select("feature", F.greatest(score, F.lit(0.0)).alias("score"))
+    return s.select(F.col("group").alias("feature"), F.greatest(score, F.lit(0.0)).alias("score"))

@@ -72,7 +72,7 @@ def gappy(spark):
 @pytest.mark.parametrize("block", [None, "id"])
 def test_knn_matches_brute_force(spark, gappy, block):
     cols, targets = ["a", "b", "c", "d"], ["a", "b", "c"]
-    got = impute_knn(gappy, cols, targets, ["id", "date"], k=5, block=block, block_rows=16).toPandas()
+    got = impute_knn(gappy, cols, targets, ["id", "date"], k=5, block=block, rows_per_range=8).toPandas()
     want = brute_knn(gappy.toPandas(), cols, targets, 5, block)
     got = got.sort_values(["id", "date"]).reset_index(drop=True)
     want = want.sort_values(["id", "date"]).reset_index(drop=True)
@@ -104,7 +104,7 @@ def test_mutual_information_of_gaussian_pair(spark):
     y = r * x + math.sqrt(1 - r * r) * rng.normal(size=n)
     noise = rng.normal(size=n)
     df = spark.createDataFrame(pd.DataFrame({"k": np.arange(n), "x": x, "z": noise, "y": y}))
-    got = {row["feature"]: row["score"] for row in mutual_information(df, ["x", "z"], "y", ["k"], block_rows=400).collect()}
+    got = {row["feature"]: row["score"] for row in mutual_information(df, ["x", "z"], "y", ["k"], rows_per_range=200).collect()}
     assert abs(got["x"] - (-0.5 * math.log(1 - r * r))) < 0.06
     assert got["z"] < 0.05
 
