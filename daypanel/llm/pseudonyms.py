@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 PATTERN = (
     r"(?<![\w.%+@-])(?:"
-    r"[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"  # mail address
+    r"[\w.%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}"  # mail address; a repeated group would overflow the stack
     r"|\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}"  # North American telephone number, always ten digits
     r"|\+\(?\d(?:[ .()-]{0,3}\d){7,14}"  # telephone number with any country code, in any grouping
     r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}"  # without it

@@ -148,3 +148,9 @@ def test_odd_rows_and_empty_tables(spark):
         for _, stage in corpus_pipeline.STAGES:
             left = stage(spark, left, "") if stage is not corpus_pipeline.keep_uncontaminated else left
             left.count()
+
+
+def test_endless_domains_are_read_without_overflow(spark):
+    texts = ["a@" + "b." * 100_000, "write to x.y@mail.example.org-", "a@b." + "c" * 50_000]
+    rows = {r.doc_id: r.text for r in pseudonymise(documents(spark, texts), "made-up key").collect()}
+    assert rows[0] == texts[0] and "x.y@mail" not in rows[1] and rows[1].endswith("-")
