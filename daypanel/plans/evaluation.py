@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.operators import metrics as m
-from daypanel.session import run_folder
+from daypanel.session import table_folder
 from daypanel.sources import sinks
 from daypanel.sources.tables import read_predictions
 
@@ -182,7 +182,7 @@ def run_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_metrics_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Append every run's metrics, with the time logged, to the run metrics table; return them."""
-    path = log_dir or run_folder(spark, "run_metrics_log") + "/run_metrics"
+    path = log_dir or table_folder(spark, "run_metrics", data_dir)
     long = run_metrics_long(spark, data_dir)
     stamped = long.select(
         "run_id", "split", "model", "task", F.lit(None).cast("string").alias("params"), "metric", "value",

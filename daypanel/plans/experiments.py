@@ -25,7 +25,7 @@ from daypanel.operators.recurrent import LSTMConfig, fit_lstm
 from daypanel.operators.search import cross_validate
 from daypanel.plans import mood, panel, training
 from daypanel.presets import TRAINING_FEATURES
-from daypanel.session import run_folder
+from daypanel.session import run_folder, table_folder
 from daypanel.sources import sinks
 
 KEYS = ["id", "date"]
@@ -293,6 +293,7 @@ def sequence_experiment(spark: SparkSession, data_dir: str, seed: int = 42, epoc
                         out_dir: str | None = None) -> DataFrame:
     """The stacked LSTM (2 x 25 units) for mood class and mood on five-day sequences; holdout metrics."""
     folder = out_dir or run_folder(spark, "sequence_experiment")
+    log = f"{out_dir}/run_log" if out_dir else table_folder(spark, "run_metrics", data_dir)
     split = _sequence_split(spark, data_dir, seed).persist()
     width = len(TRAINING_FEATURES)
     results, log_rows = [], []
@@ -320,7 +321,7 @@ def sequence_experiment(spark: SparkSession, data_dir: str, seed: int = 42, epoc
                      for k, v in metrics.items()]
         log_rows += [{"split": "train", "model": "lstm", "task": task, "params": params,
                       "metric": f"train_loss_epoch_{e}", "value": v} for e, v in model.losses if e % 10 == 0]
-        sinks.append_run_metrics(spark, f"{folder}/run_log", run_id, [r for r in log_rows if r["task"] == task])
+        sinks.append_run_metrics(spark, log, run_id, [r for r in log_rows if r["task"] == task])
     split.unpersist()
     return spark.createDataFrame(
         results,
@@ -330,7 +331,7 @@ def sequence_experiment(spark: SparkSession, data_dir: str, seed: int = 42, epoc
 
 def lstm_sweep(spark: SparkSession, data_dir: str, seed: int = 42, epochs: int = 80, out_dir: str | None = None) -> DataFrame:
     """Recurrent classifier for each hidden size (5, 15, 25) and depth (1, 2, 4) on one holdout."""
-    folder = out_dir or run_folder(spark, "lstm_sweep")
+    log = f"{out_dir}/run_log" if out_dir else table_folder(spark, "run_metrics", data_dir)
     data = _sequence_split(spark, data_dir, seed, labelled=True).persist()
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
     rows = []
@@ -342,7 +343,7 @@ def lstm_sweep(spark: SparkSession, data_dir: str, seed: int = 42, epochs: int =
             cm = _class_metrics(_score_sequences(model, test, "label_class", "classification"))
             rows.append((hidden, layers, 0.001, epochs, cm["n"], cm["loss"], cm["accuracy"]))
             params = json.dumps({"hidden_size": hidden, "num_layers": layers, "learning_rate": 0.001, "epochs": epochs})
-            sinks.append_run_metrics(spark, f"{folder}/run_log", f"lstm-sweep-{hidden}-{layers}-{seed}", [
+            sinks.append_run_metrics(spark, log, f"lstm-sweep-{hidden}-{layers}-{seed}", [
                 {"split": "test", "model": "lstm", "task": "classification", "params": params, "metric": k, "value": cm[k]}
                 for k in ("accuracy", "loss")
             ])

@@ -1,8 +1,8 @@
 """Jobs taking delivered export files into the log: ingest, merge by row number, panel refresh.
 
 Re-runs are safe: ingest records the file names it has taken and skips them next time;
-merge and refresh are pure functions of their inputs written to new table versions, so a
-rerun after a stop writes the same rows again instead of adding to them.
+the merge writes a new version of the stored log, and the refresh writes the panel rows that
+differ from the stored ones, so a rerun after a stop adds nothing.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from daypanel.functions.columns import day_of
 from daypanel.operators.panel import cap_columns, daily_features
 from daypanel.operators.readings import READING_COLUMNS, drop_invalid_readings
 from daypanel.plans.common import spec
-from daypanel.session import run_folder
+from daypanel.session import run_folder, table_folder
 from daypanel.sources import sinks
 from daypanel.sources.export_files import distinct_lines, parse_lines, split_valid
 from daypanel.sources.tables import read_raw_lines, read_readings
-from daypanel.sources.versions import read_current, table_exists, write_version
+from daypanel.sources.versions import current_version, read_changed, read_current, table_exists, write_changes, write_version
 
 
 def _append_lines(lines: DataFrame, path: str) -> None:
@@ -78,8 +78,10 @@ def merged_log(log: DataFrame, exports: DataFrame) -> DataFrame:
 
 def merge_export_into_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """The event log with the export readings upserted by row number, written as a new version."""
-    root = log_dir or run_folder(spark, "merge_export_into_log") + "/event_log"
-    merged = merged_log(read_readings(spark, data_dir), export_readings(spark, data_dir))
+    root = log_dir or table_folder(spark, "merged_log", data_dir)
+    folder = f"{run_folder(spark, 'merge_export_into_log')}/exports"
+    sinks.write_table(export_readings(spark, data_dir), folder)  # parsed once, read for both sides of the merge
+    merged = merged_log(read_readings(spark, data_dir), spark.read.parquet(folder))
     write_version(merged, root)
     return read_current(spark, root)
 
@@ -102,26 +104,30 @@ def touched_days(log: DataFrame, exports: DataFrame) -> DataFrame:
     return new_rows.unionByName(changed_days).distinct()
 
 
-def refresh_panel(spark: SparkSession, stored: DataFrame, log: DataFrame, exports: DataFrame, data_dir: str) -> DataFrame:
-    """The stored capped panel with the days touched by ``exports`` recomputed from the merged log."""
+def recomputed_days(spark: SparkSession, days: DataFrame, merged: DataFrame, data_dir: str) -> DataFrame:
+    """The capped panel rows of the listed ``days`` from all their readings in the merged log."""
     s = spec(spark, data_dir)
-    days = touched_days(log, exports)
-    merged = merged_log(log, exports).drop("source")
     affected = merged.withColumn("date", day_of("time")).join(days, ["id", "date"], "left_semi").drop("date")
-    recomputed = cap_columns(daily_features(drop_invalid_readings(affected), s), s.caps)
-    unchanged = stored.join(days, ["id", "date"], "left_anti")
-    return unchanged.unionByName(recomputed.select(*stored.columns))
+    return cap_columns(daily_features(drop_invalid_readings(affected), s), s.caps).select("id", "date", *s.columns)
 
 
 def refresh_daily_panel(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
-    """Store the panel of the log, then upsert the participant-days a new export touches."""
-    root = panel_dir or run_folder(spark, "refresh_daily_panel") + "/daily_panel"
+    """The stored panel of the log, with only those participant-days written anew that the exports change.
+
+    The first call stores the panel. A day whose readings all moved elsewhere leaves it. A rerun finds
+    nothing to change.
+    """
+    root = panel_dir or table_folder(spark, "daily_panel", data_dir)
     s = spec(spark, data_dir)
     log = read_readings(spark, data_dir)
-    if not table_exists(spark, root):
-        before = cap_columns(daily_features(drop_invalid_readings(log), s), s.caps).select("id", "date", *s.columns)
-        write_version(before, root)
-    stored = read_current(spark, root)
-    after = refresh_panel(spark, stored, log, export_readings(spark, data_dir), data_dir)
-    write_version(after, root)
-    return read_current(spark, root)
+    if current_version(spark, root) is None:
+        write_version(cap_columns(daily_features(drop_invalid_readings(log), s), s.caps).select("id", "date", *s.columns), root)
+    folder = f"{run_folder(spark, 'refresh_daily_panel')}/exports"
+    sinks.write_table(export_readings(spark, data_dir), folder)
+    exports = spark.read.parquet(folder)
+    days = touched_days(log, exports).persist()
+    try:
+        write_changes(recomputed_days(spark, days, merged_log(log, exports).drop("source"), data_dir), root, ["id", "date"], gone=days)
+    finally:
+        days.unpersist()
+    return read_changed(spark, root, ["id", "date"])

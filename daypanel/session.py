@@ -10,6 +10,7 @@ one machine is not visible to the executors.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
@@ -75,3 +76,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``; runs never write into each other's folders."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{output_root(spark)}/{job}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def table_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting folder of the table that jobs over ``data_dir`` keep under ``name``; the same in every run."""
+    data_dir = data_dir.rstrip("/")
+    digest = hashlib.sha256(data_dir.encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/tables/{name}/{data_dir.rsplit('/', 1)[-1]}-{digest}"
