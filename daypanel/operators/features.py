@@ -8,12 +8,16 @@ the statistic row is broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, and_
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.functions.columns import bin_by_edge_array
-from daypanel.operators.ranks import average_ranks, exact_quantiles
+from daypanel.operators.ranks import counts_below, exact_quantiles
 from daypanel.session import checkpoint_dir
 
 # Quantile probabilities whose values become class edges (duplicates removed).
@@ -78,80 +82,66 @@ def bin_by_quantiles(df: DataFrame, column: str, edges: DataFrame, out: str) ->
     return df.crossJoin(F.broadcast(edges)).withColumn(out, bin_by_edge_array(column, F.col("edges"))).drop("edges")
 
 
-def spearman_pairs(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                   pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+FREQUENT = 1000  # values with at least a thousandth of all rows are frequent
+
+
+def spearman_pairs(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Spearman correlation of every ordered pair of columns over rows where both are non-null.
 
-    Rows used by a pair depend only on which of its columns can be null, so ranks are
-    computed once per (column, set of columns required non-null) rather than per pair.
-    Each such ranking is exact and distributed (see ``ranks``); Pearson correlations of
-    the ranks then come from one aggregate over the rows.
+    Which rows a pair uses depends only on which of its two columns have nulls, so values are
+    counted and ranked once for all those sets of rows. Ranks are exact. Frequent values, such as
+    the zeros of days without use, get theirs from a small table that every task holds, so no task
+    gathers them; other values are joined. One pass then adds up the products of all pairs of
+    ranks, each taken from the mean rank of its set.
     """
-    keys = list(keys)
     columns = list(columns)
-    null_counts = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in columns]).first()
-    nullable = {c for c in columns if null_counts[c] > 0}
-
-    def need(a: str, b: str) -> tuple[str, ...]:
-        return tuple(sorted({x for x in (a, b) if x in nullable}))
-
-    if pairs is None:
-        wanted = [(a, b) for i, a in enumerate(columns) for j, b in enumerate(columns) if j >= i]
-    else:
-        wanted = [(a, b) for a, b in pairs]
-    combos: dict[tuple[str, tuple[str, ...]], int] = {}
-    for a, b in wanted:
-        for x in (a, b):
-            combos.setdefault((x, need(a, b)), len(combos))
-    # Wide expressions are written as one SQL string each: one parse instead of thousands of
-    # small column objects built one by one from Python.
-    def q(name: str) -> str:
-        return "`" + name.replace("`", "``") + "`"
-
-    cells = []
-    for (x, req), k in combos.items():
-        ok = " AND ".join(f"{q(r)} IS NOT NULL" for r in (*req, x))
-        cells.append(f"CASE WHEN {ok} THEN named_struct('combo', {k}, 'v', CAST({q(x)} AS DOUBLE)) END")
-    exploded = F.expr(f"explode(filter(array({', '.join(cells)}), s -> s IS NOT NULL))")
-    long = df.select(*keys, exploded.alias("c")).select(*keys, "c.combo", "c.v")
-    # The long table is read three times below; writing it once keeps the plans short.
     checkpoint_dir(df.sparkSession)
-    long = long.checkpoint(eager=True)
-    ranks = average_ranks(long, ["combo"], "v", "rank")
-    ranked = long.join(ranks.select("combo", "v", "rank"), ["combo", "v"])
-    wide = ranked.groupBy(*keys).pivot("combo", list(range(len(combos)))).agg(F.first("rank"))
-    pair_list = []
-    cells = []
-    for a, b in wanted:
-        ka, kb = combos[(a, need(a, b))], combos[(b, need(a, b))]
-        cells.append(f"CASE WHEN `{ka}` IS NOT NULL AND `{kb}` IS NOT NULL "
-                     f"THEN named_struct('p', {len(pair_list)}, 'ra', `{ka}`, 'rb', `{kb}`) END")
-        pair_list.append((a, b))
-    # One row per (day, pair) with both ranks; a grouped aggregate per pair gives the Pearson terms.
-    pairs_long = wide.select(F.expr(f"explode(filter(array({', '.join(cells)}), s -> s IS NOT NULL))").alias("x")).select("x.*")
-    per_pair = pairs_long.groupBy("p").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_samp("ra", "rb").alias("c"),
-        F.stddev_samp("ra").alias("sa"), F.stddev_samp("rb").alias("sb"),
-    )
-    names = spark_pairs_frame(df, pair_list)
-    stats = names.join(per_pair, "p", "left")
-    n = F.coalesce(F.col("n"), F.lit(0))
-    c, sa, sb = F.col("c"), F.col("sa"), F.col("sb")
-    rho = F.when((n < 2) | sa.isNull() | sb.isNull() | (sa == 0) | (sb == 0), F.lit(None).cast("double")).otherwise(
-        c / (sa * sb)
-    )
-    rho = F.when(F.col("column_a") == F.col("column_b"), F.when(rho.isNotNull(), F.lit(1.0))).otherwise(rho)
-    out = stats.select("column_a", "column_b", n.cast("long").alias("n_pairs"), rho.alias("rho"))
-    if pairs is None:
-        mirrored = out.filter(F.col("column_a") != F.col("column_b")).select(
-            F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "n_pairs", "rho"
-        )
-        out = out.unionByName(mirrored)
-    return out
-
-
-def spark_pairs_frame(df: DataFrame, pair_list: list[tuple[str, str]]) -> DataFrame:
-    """A small table ``(p, column_a, column_b)`` naming each computed pair."""
-    return df.sparkSession.createDataFrame(
-        [(i, a, b) for i, (a, b) in enumerate(pair_list)], "p int, column_a string, column_b string"
-    )
+    numbers = {c: F.col(c).cast("double") for c in columns}
+    rows = df.select(*[n.alias(str(k)) for k, n in enumerate(numbers.values())], F.monotonically_increasing_id().alias("row")).checkpoint()
+    filled = rows.agg(F.count("*").alias("all"), *[F.count(str(k)).alias(str(k)) for k in range(len(columns))]).first()
+    nullable = {c for k, c in enumerate(columns) if filled[str(k)] < filled["all"]}
+    wanted = list(pairs) if pairs is not None else [(a, b) for a in columns for b in columns]
+    needed = {(a, b): frozenset({a, b} & nullable) for a, b in wanted}
+    sets = list(dict.fromkeys(needed.values()))
+
+    def inside(need: frozenset[str]) -> Column:
+        return reduce(and_, [F.col(str(columns.index(c))).isNotNull() for c in sorted(need)], F.lit(True))
+
+    flags = F.array(*[inside(s) for s in sets]).alias("inside")
+    cells = F.posexplode(F.array(*[str(k) for k in range(len(columns))])).alias("column", "value")
+    long = rows.select("row", flags, cells).where("value is not null")
+    names = {f"n{j}": (f"below{j}", f"all{j}") for j in range(len(sets))}
+    counts = long.groupBy("column", "value").agg(*[F.count_if(F.col("inside")[j]).alias(c) for j, c in enumerate(names)])
+    away = F.array(*[F.col(b) + (F.col(c) - F.col(n)) / 2.0 for c, (b, n) in names.items()]).alias("away")  # from the mean rank
+    held = reduce(add, [F.col(c) for c in names])
+    ranks = counts_below(counts, ["column"], "value", names).select(
+        "column", "value", away, (held * FREQUENT >= filled["all"]).alias("frequent")
+    ).checkpoint()
+
+    frequent = F.broadcast(ranks.where("frequent").select("column", "value", F.col("away").alias("known")))
+    met = long.join(frequent, ["column", "value"], "left")
+    rare = met.where("known is null").drop("known").join(ranks.where("not frequent").drop("frequent"), ["column", "value"])
+    ranked = met.where("known is not null").withColumnRenamed("known", "away").unionByName(rare)
+    ranked = ranked.select("row", "column", F.zip_with("away", "inside", lambda r, i: F.when(i, r).otherwise(0.0)).alias("away"))
+    wide = ranked.groupBy("row").pivot("column", list(range(len(columns)))).agg(F.first("away")).drop("row")
+    wide = wide.select(*[F.coalesce(c, F.array(*[F.lit(0.0)] * len(sets))).alias(c) for c in wide.columns])
+
+    def products(batches):
+        total = np.zeros((len(sets), len(columns), len(columns)))
+        for batch in batches:
+            ranks = np.stack([c.flatten().to_numpy().reshape(-1, len(sets)).T for c in batch.columns])
+            total += np.einsum("asr,bsr->sab", ranks, ranks, optimize=True)
+        yield pa.RecordBatch.from_pydict({"at": np.arange(total.size), "product": total.ravel()})
+
+    sums = np.zeros(len(sets) * len(columns) ** 2)
+    for r in wide.mapInArrow(products, "at long, product double").groupBy("at").agg(F.sum("product").alias("sum")).collect():
+        sums[r["at"]] = r["sum"]
+    sums = sums.reshape(len(sets), len(columns), len(columns))
+    sizes = rows.agg(*[F.count_if(inside(s)).alias(str(j)) for j, s in enumerate(sets)]).first()
+    out = []
+    for (a, b), need in needed.items():
+        j, x, y = sets.index(need), columns.index(a), columns.index(b)
+        spread = float(np.sqrt(sums[j, x, x]) * np.sqrt(sums[j, y, y]))
+        rho = None if spread == 0 else 1.0 if a == b else float(sums[j, x, y]) / spread
+        out.append((a, b, sizes[str(j)], rho))
+    return df.sparkSession.createDataFrame(out, "column_a string, column_b string, n_pairs long, rho double")

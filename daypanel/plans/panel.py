@@ -290,7 +290,7 @@ def daily_pivot_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman correlation of every ordered pair of capped-panel columns, pairwise complete."""
     p = panels(spark, data_dir)
-    return feat.spearman_pairs(p.capped, ["id", "date"], p.spec.columns)
+    return feat.spearman_pairs(p.capped, p.spec.columns)
 
 
 def reload_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -68,7 +68,7 @@ def imputation_comparison(spark: SparkSession, data_dir: str, out_dir: str | Non
     long_parts = []
     for name, frame in methods.items():
         joined = frame.join(mood, KEYS)
-        r = feat.spearman_pairs(joined, KEYS, [*IMPUTED_COLUMNS, TARGET_COLUMN],
+        r = feat.spearman_pairs(joined, [*IMPUTED_COLUMNS, TARGET_COLUMN],
                                 pairs=[(c, TARGET_COLUMN) for c in IMPUTED_COLUMNS])
         results.append(r.select(F.lit(name).alias("method"), F.col("column_a").alias("column"), "n_pairs", "rho"))
         long_parts.append(frame.unpivot(KEYS, IMPUTED_COLUMNS, "column", "value")

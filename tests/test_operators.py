@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,12 +134,27 @@ def test_threshold_audit_counts(spark):
 def test_spearman_example_and_constant(spark):
     df = spark.createDataFrame([(1, 1.0, 1.0, 5.0), (2, 2.0, 3.0, 5.0), (3, 2.0, 2.0, 5.0), (4, 4.0, 4.0, 5.0)],
                                "k int, a double, b double, c double")
-    rows = {(r["column_a"], r["column_b"]): r["rho"] for r in feat.spearman_pairs(df, ["k"], ["a", "b", "c"]).collect()}
+    rows = {(r["column_a"], r["column_b"]): r["rho"] for r in feat.spearman_pairs(df, ["a", "b", "c"]).collect()}
     assert math.isclose(rows[("a", "b")], 0.948683, abs_tol=1e-6)
     assert rows[("a", "b")] == rows[("b", "a")]
     assert rows[("a", "c")] is None and rows[("a", "a")] == 1.0
 
 
+def test_spearman_with_gaps_and_frequent_values_equals_pandas(spark):
+    rng = np.random.default_rng(8)
+    frame = pd.DataFrame(rng.normal(size=(1500, 4)).round(3), columns=list("abcd"))
+    frame["b"] = np.where(rng.random(1500) < 0.7, 0.0, frame["b"] + frame["a"])
+    frame.loc[rng.random(1500) < 0.2, "c"] = np.nan
+    frame.loc[rng.random(1500) < 0.3, "d"] = np.nan
+    rows = [tuple(None if np.isnan(v) else float(v) for v in r) for r in frame.to_numpy()]
+    found = feat.spearman_pairs(spark.createDataFrame(rows, "a double, b double, c double, d double"), list("abcd")).collect()
+    want = frame.corr("spearman")
+    assert len(found) == 16
+    for r in found:
+        assert r.n_pairs == frame[[r.column_a, r.column_b]].dropna().shape[0]
+        assert math.isclose(r.rho, want.loc[r.column_a, r.column_b], abs_tol=1e-12)
+
+
 def test_minmax_scale(spark):
     df = spark.createDataFrame([(1, 2.0, 3.0), (2, 4.0, 3.0), (3, 6.0, 3.0), (4, None, 3.0)], "k int, x double, c double")
     out = feat.minmax_scale(df, ["x", "c"]).orderBy("k").collect()
@@ -146,8 +163,6 @@ def test_minmax_scale(spark):
 
 
 def test_exact_quantiles_match_numpy(spark):
-    import numpy as np
-
     values = [float(v) for v in [5, 1, 3, 3, 9, 2, 8, 8, 8, 4, 7]]
     df = spark.createDataFrame([("g", v) for v in values] + [("h", 1.0)], "g string, v double")
     from daypanel.operators.ranks import exact_quantiles
