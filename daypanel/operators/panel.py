@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daypanel.functions.columns import day_of
+from daypanel.functions.columns import day_of, is_valid_reading
 from daypanel.presets import PanelSpec
 
 
@@ -41,6 +41,32 @@ def daily_features(valid_readings: DataFrame, spec: PanelSpec) -> DataFrame:
     )
 
 
+def daily_cells(readings: DataFrame) -> DataFrame:
+    """One row per (id, date, variable): its readings, how many are invalid, and count and sum of the valid values.
+
+    From it follow the panel and the share of invalid readings, without another look at the log.
+    """
+    valid = is_valid_reading("variable", "value")
+    value = F.when(valid, F.col("value"))
+    return readings.groupBy("id", day_of("time").alias("date"), "variable").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(~valid).alias("n_dropped"),
+        F.count(value).alias("n_values"),
+        F.sum(value).alias("total"),
+    )
+
+
+def panel_from_cells(cells: DataFrame, spec: PanelSpec) -> DataFrame:
+    """``daily_features`` of the valid readings behind ``cells``."""
+    columns = []
+    for r in spec.rows:
+        own = F.col("variable") == F.lit(r.variable)
+        total = F.sum(F.when(own, F.col("total")))
+        mean = total / F.sum(F.when(own & (F.col("n_values") > 0), F.col("n_values")))
+        columns.append((mean if r.aggregate == "mean" else F.coalesce(total, F.lit(0.0))).alias(r.daily_column))
+    return cells.where("n_rows > n_dropped").groupBy("id", "date").agg(*columns)
+
+
 def cap_columns(panel: DataFrame, caps: dict[str, float]) -> DataFrame:
     """Upper-clip columns at fixed caps; nulls stay null (``least`` would turn them into the cap)."""
     return panel.withColumns(

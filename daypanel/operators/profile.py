@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from daypanel.functions.columns import day_of, is_app_variable
 from daypanel.operators.panel import dense_cells, value_list
-from daypanel.operators.ranks import exact_quantiles
+from daypanel.operators.ranks import exact_quantiles, quantiles_of, value_counts_below
 from daypanel.presets import LARGE_SECONDS, SMALL_SECONDS
-
+from daypanel.session import checkpoint_dir
 
 
 def dataset_summary(log: DataFrame) -> DataFrame:
@@ -96,17 +96,18 @@ def boxplot_stats(df: DataFrame, group: str, value: str, whisker: float = 1.5, s
 
     Values less than ``slack`` beyond a whisker's limit lie within it, against rounding.
     """
-    vals = df.filter(F.col(value).isNotNull()).select(group, value)
-    q = exact_quantiles(vals, [group], value, [0.25, 0.5, 0.75]).select(
+    checkpoint_dir(df.sparkSession)
+    counts = value_counts_below(df.select(group, value), [group], value).checkpoint()
+    q = quantiles_of(counts, [group], value, [0.25, 0.5, 0.75]).select(
         group, F.col("n").alias("n_values"), F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3")
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = q.select(group, (F.col("q1") - whisker * F.col("iqr") - slack).alias("_lo"),
                       (F.col("q3") + whisker * F.col("iqr") + slack).alias("_hi"))
     x = F.col(value)
-    w = vals.join(fences, group).groupBy(group).agg(
+    w = counts.join(fences, group).groupBy(group).agg(
         F.min(F.when(x >= F.col("_lo"), x)).alias("lower_whisker"),
         F.max(F.when(x <= F.col("_hi"), x)).alias("upper_whisker"),
-        F.count(F.when((x < F.col("_lo")) | (x > F.col("_hi")), 1)).alias("n_outliers"),
+        F.sum(F.when((x < F.col("_lo")) | (x > F.col("_hi")), F.col("n_eq")).otherwise(0)).alias("n_outliers"),
     )
     return q.join(w, group).select(group, "n_values", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "n_outliers")
 
@@ -169,16 +170,18 @@ def dense_daily(daily: DataFrame, entities: DataFrame, dates: DataFrame, value:
     ).select("id", "_c.date", F.col(f"_c.{value}").alias(value))
 
 
-def observed_dates(df: DataFrame) -> DataFrame:
-    return value_list(df.select(day_of("time").alias("date")), "date")
+def every_day(daily: DataFrame, value: str) -> DataFrame:
+    """``daily`` rows (``id``, ``date``, ``value``) with zeros on all other dates that any participant has."""
+    checkpoint_dir(daily.sparkSession)
+    daily = daily.checkpoint()  # one row a day, read for the values, the participants and the dates
+    return dense_daily(daily, daily, value_list(daily.select("date"), "date"), value, 0.0)
 
 
 def daily_record_counts(log: DataFrame, variable: str | None = None) -> DataFrame:
     """Readings, of one variable if named, per participant and date on which anyone has a reading."""
-    chosen = log if variable is None else log.where(F.col("variable") == variable)
-    counts = chosen.groupBy("id", day_of("time").alias("date")).agg(F.count(F.lit(1)).cast("double").alias("n_readings"))
-    grid = dense_daily(counts, log, observed_dates(log), "n_readings", 0.0)
-    return grid.withColumn("n_readings", F.col("n_readings").cast("long"))
+    chosen = F.lit(True) if variable is None else F.col("variable") == variable
+    counts = log.groupBy("id", day_of("time").alias("date")).agg(F.count_if(chosen).cast("double").alias("n_readings"))
+    return every_day(counts, "n_readings").withColumn("n_readings", F.col("n_readings").cast("long"))
 
 
 def rolling_record_counts(log: DataFrame, days: int = 5) -> DataFrame:
@@ -197,7 +200,7 @@ def participant_record_totals(log: DataFrame) -> DataFrame:
 def daily_usage_hours(log: DataFrame) -> DataFrame:
     apps = log.filter(is_app_variable("variable") & (F.col("value") > 0))
     hours = apps.groupBy("id", day_of("time").alias("date")).agg((F.sum("value") / 3600.0).alias("usage_hours"))
-    return dense_daily(hours, apps, observed_dates(apps), "usage_hours", 0.0)
+    return every_day(hours, "usage_hours")
 
 
 def cooccurrence(log: DataFrame, base: str = "mood",

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daypanel.functions.columns import is_valid_reading
 from daypanel.operators import features as feat
-from daypanel.operators.panel import combine_features, complete_days, unpivot_columns
+from daypanel.operators.panel import cap_columns, combine_features, complete_days, daily_cells, panel_from_cells, unpivot_columns
 from daypanel.operators.panel import daily_pivot_discovered as _discovered
 from daypanel.operators.profile import boxplot_stats, histogram
-from daypanel.plans.common import VALID_READINGS_SQL, panels
+from daypanel.plans.common import VALID_READINGS_SQL, panels, spec
 from daypanel.presets import COMPOSITES, DISCOVERED_SUM_VARIABLES, DROPPED_TOTALS, IMPUTED_COLUMNS, TARGET_COLUMN
 from daypanel.session import run_folder
 from daypanel.sources import sinks
@@ -174,18 +173,17 @@ def _ordered(df: DataFrame, spec_columns: list[str]) -> DataFrame:
 def build_daily_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The capped daily panel; also writes the uncapped and capped panels and the drop count.
 
-    Writes under ``out_dir`` (a new run folder by default): ``uncapped_panel``,
+    The log is read once. Writes under ``out_dir`` (a new run folder by default): ``daily_cells``
+    (counts and sums per participant, day and variable), ``uncapped_panel``,
     ``capped_panel`` (Parquet) and ``validity_drops`` (readings dropped per variable).
     """
-    p = panels(spark, data_dir)
+    s = spec(spark, data_dir)
     out = out_dir or run_folder(spark, "build_daily_panel")
-    sinks.write_table(_ordered(p.uncapped, p.spec.columns), f"{out}/uncapped_panel")
-    sinks.write_table(_ordered(p.capped, p.spec.columns), f"{out}/capped_panel")
-    log = read_readings(spark, data_dir)
-    drops = log.groupBy("variable").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(~is_valid_reading("variable", "value"), 1)).alias("n_dropped"),
-    )
+    sinks.write_table(daily_cells(read_readings(spark, data_dir)), f"{out}/daily_cells")
+    cells = spark.read.parquet(f"{out}/daily_cells")
+    sinks.write_table(_ordered(panel_from_cells(cells, s), s.columns), f"{out}/uncapped_panel")
+    sinks.write_table(cap_columns(spark.read.parquet(f"{out}/uncapped_panel"), s.caps), f"{out}/capped_panel")
+    drops = cells.groupBy("variable").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_dropped").alias("n_dropped"))
     sinks.write_table(drops, f"{out}/validity_drops")
     return spark.read.parquet(f"{out}/capped_panel")
 
@@ -270,10 +268,11 @@ def panel_boxplots(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Box-plot statistics of every panel column before and after capping, beside its cap."""
     path = f"{out_dir or run_folder(spark, 'panel_boxplots')}/cells"
     p = panels(spark, data_dir)
-    stages = {c: F.array(*(F.struct(F.lit(stage).alias("stage"), value.alias("value")) for stage, value in (
-        ("uncapped", F.col(c)), ("capped", F.least(c, F.lit(p.spec.caps[c])) if c in p.spec.caps else F.col(c)))))
-        for c in p.spec.columns}
-    both = unpivot_columns(p.uncapped.select("id", "date", *(v.alias(c) for c, v in stages.items())), ["id", "date"], p.spec.columns)
+    capped = {f"capped_{c}": F.col(c) for c in p.spec.columns}
+    days = cap_columns(p.uncapped.withColumns(capped), {f"capped_{c}": cap for c, cap in p.spec.caps.items()})
+    stages = {c: F.array(*(F.struct(F.lit(stage).alias("stage"), F.col(value).alias("value")) for stage, value in (
+        ("uncapped", c), ("capped", f"capped_{c}")))) for c in p.spec.columns}
+    both = unpivot_columns(days.select("id", "date", *(v.alias(c) for c, v in stages.items())), ["id", "date"], p.spec.columns)
     cells = both.select("column", F.inline("value")).filter(F.col("value").isNotNull())
     sinks.write_table(cells.select(F.struct("stage", "column").alias("series"), "value"), path)
     boxes = boxplot_stats(spark.read.parquet(path), "series", "value", slack=ROUNDING)

@@ -15,11 +15,12 @@ from daypanel.operators import features as feat
 from daypanel.operators import metrics as m
 from daypanel.operators import profile as prof
 from daypanel.operators.models import holdout_split
-from daypanel.operators.panel import cap_columns, daily_features
+from daypanel.operators.panel import cap_columns, daily_cells, daily_features, panel_from_cells
 from daypanel.operators.readings import drop_invalid_readings, usage_intervals
 from daypanel.operators.runs import keep_long_runs, segment_runs, sliding_sequences, trailing_mood_forecast
+from daypanel.plans.common import spec
 from daypanel.presets import MOOD_CLASS_EDGES, PanelSpec, SpecRow
-from daypanel.sources.tables import READINGS_SCHEMA
+from daypanel.sources.tables import READINGS_SCHEMA, read_readings
 
 D0 = dt.date(2031, 3, 1)
 
@@ -104,6 +105,16 @@ def test_daily_features_mood_only_day(spark):
     assert (row["average_mood"], row["average_arousal"], row["total_sms"]) == (7.0, None, 0.0)
 
 
+def test_panel_from_cells_equals_the_one_from_readings(spark, odd_dir):
+    log = read_readings(spark, odd_dir)
+    panel_spec = spec(spark, odd_dir)
+    direct = daily_features(drop_invalid_readings(log), panel_spec)
+    cells = panel_from_cells(daily_cells(log), panel_spec)
+    rounded = [F.round(c, 6).alias(c) if t == "double" else c for c, t in direct.dtypes]
+    assert cells.count() == direct.count() > 0
+    assert cells.select(*rounded).exceptAll(direct.select(*rounded)).isEmpty()
+
+
 def test_usage_interval_wraps_midnight(spark):
     log = readings(spark, [(1, "P", "2031-03-01 23:59:30", "appCat.social", 45.5)])
     r = usage_intervals(log).first()
