@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -195,9 +195,9 @@ def with_pair_counts(aligned: DataFrame, blocks: int) -> DataFrame:
         pair, n_docs, most = (known[c].to_numpy() for c in ("pair", "n_docs", "most"))
         rows = rows.combine_chunks()
         lists = rows["pairs"].combine_chunks()
-        times = pa.compute.list_flatten(rows["times"]).to_numpy()
+        times = pc.list_flatten(rows["times"]).to_numpy()
         at = np.searchsorted(pair, lists.flatten().to_numpy())
-        ends = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(lists).to_numpy())])
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
 
         def per_row(values: np.ndarray) -> pa.Array:
             return pa.array(np.diff(np.concatenate([[0], np.cumsum(values)])[ends]), pa.int64())
