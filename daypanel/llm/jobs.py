@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.llm.decontaminate import find_benchmark_passages
+from daypanel.llm.key_filter import MAYBE, marked
 from daypanel.llm.language_model import score_texts
+from daypanel.llm.likely_copies import likely_copies
 from daypanel.llm.mixing import mix_sources, repeating_weights
 from daypanel.llm.near_duplicates import near_duplicate_components
 from daypanel.llm.packing import pack
@@ -30,13 +32,16 @@ def table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 8,192 characters, near duplicates and equal sources apart."""
+    """All documents packed into sequences of 8,192 characters, likely near copies and equal sources apart."""
     docs = table(spark, data_dir, "documents", "doc_id", "text", "source")
     docs = docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
-    found = near_duplicate_components(docs, key="key").select("key", "component_id").dropDuplicates(["key"])
-    blank = ~F.coalesce("text", F.lit("")).rlike(r"\S")  # near duplicates only if equal
-    cluster = F.when(blank, F.xxhash64("text")).otherwise(F.col("component_id"))
-    return pack(docs.join(found, "key", "left").withColumn("cluster", cluster), cluster="cluster")
+    copies = likely_copies(docs, key="key").withColumnRenamed("id", "key").checkpoint()
+    seen = marked(docs, "key", copies.select("key"))
+    found = seen.where(MAYBE).join(copies, "key", "left")
+    alone = seen.where(~F.col(MAYBE)).withColumn("component", F.lit(None).cast("long"))
+    blank = ~F.coalesce("text", F.lit("")).rlike(r"\S")  # near copies only if equal
+    cluster = F.when(blank, F.xxhash64("text")).otherwise(F.coalesce("component", "key"))
+    return pack(found.unionByName(alone).withColumn("cluster", cluster), cluster="cluster")
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

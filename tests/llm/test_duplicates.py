@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from daypanel.llm.components import connected_components
+from daypanel.llm.likely_copies import likely_copies
 from daypanel.llm.near_duplicates import near_duplicate_components
 from daypanel.llm.repeats import find_repeats
 from daypanel.llm.suffix_arrays import common_prefixes, suffix_array
@@ -45,6 +46,15 @@ def test_components_match_all_pairs(spark):
     }
 
 
+def test_likely_copies_find_edited_copies_and_leave_other_texts_alone(spark):
+    base, other = prose(1, 150), prose(2, 80)
+    texts = [edited(base, k % 4, k) for k in range(40)] + [prose(100 + k, 90) for k in range(20)] + [other, other, "", None]
+    docs = documents(spark, texts)
+    got = {r.id: r.component for r in likely_copies(docs).collect()}
+    assert got == {i: 0 for i in range(40)} | {60: 60, 61: 60}
+    assert likely_copies(docs.limit(0)).count() == 0
+
+
 def test_long_chains_and_stars_end_in_one_component(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(1, 40)] + [(7, 7)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
