@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daypanel.operators import features as feat
+from daypanel.operators.lags import lagged_correlations
 from daypanel.operators.panel import cap_columns, combine_features, complete_days, daily_cells, panel_from_cells, unpivot_columns
 from daypanel.operators.panel import daily_pivot_discovered as _discovered
 from daypanel.operators.profile import boxplot_stats, histogram
@@ -300,3 +301,29 @@ def reload_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     sinks.write_indexed_csv(_ordered(p.capped, p.spec.columns), path)
     types = {"id": "string", "date": "date"} | dict.fromkeys(p.spec.columns, "double")
     return sinks.read_feature_table(spark, path, types).select("id", "date", *p.spec.columns)
+
+
+LAGGED_MOOD_CORRELATIONS_SQL = f"""
+WITH days AS ({BUILD_DAILY_PANEL_SQL}),
+cells AS (UNPIVOT days ON COLUMNS(* EXCLUDE (id, date)) INTO NAME daily_column VALUE v),
+pairs AS (
+  SELECT m.id, c.daily_column, l.lag, m.average_mood AS mood, c.v
+  FROM days m, (SELECT CAST(unnest(range(6)) AS INTEGER) AS lag) l, cells c
+  WHERE m.average_mood IS NOT NULL AND c.id = m.id AND c.date = m.date - l.lag
+),
+ranked AS (
+  SELECT id, daily_column, lag,
+    rank() OVER (PARTITION BY id, daily_column, lag ORDER BY mood) + (count(*) OVER (PARTITION BY id, daily_column, lag, mood) - 1) / 2 AS a,
+    rank() OVER (PARTITION BY id, daily_column, lag ORDER BY v) + (count(*) OVER (PARTITION BY id, daily_column, lag, v) - 1) / 2 AS b
+  FROM pairs
+)
+SELECT id, daily_column, lag, count(*) AS n_days,
+  CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS rho
+FROM ranked GROUP BY id, daily_column, lag
+"""
+
+
+def lagged_mood_correlations(spark: SparkSession, data_dir: str, days: int = 5) -> DataFrame:
+    """For each participant, how every daily measure goes with their mood up to ``days`` days later."""
+    p = panels(spark, data_dir)
+    return lagged_correlations(p.capped, p.spec.columns, TARGET_COLUMN, range(days + 1))

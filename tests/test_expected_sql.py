@@ -25,6 +25,8 @@ CASES = [
     (cleaning.usage_intervals, cleaning.USAGE_INTERVALS_SQL),
     (cleaning.undeclared_variables, cleaning.UNDECLARED_VARIABLES_SQL),
     (cleaning.cleaning_loss_report, cleaning.CLEANING_LOSS_REPORT_SQL),
+    (cleaning.clean_event_log, cleaning.CLEAN_EVENT_LOG_SQL),
+    (cleaning.daily_phone_time, cleaning.DAILY_PHONE_TIME_SQL),
     (panel.capped_panel, panel.BUILD_DAILY_PANEL_SQL),
     (panel.build_daily_panel, panel.BUILD_DAILY_PANEL_SQL),
     (panel.complete_panel_days, panel.COMPLETE_PANEL_DAYS_SQL),
@@ -37,6 +39,7 @@ CASES = [
     (panel.panel_histograms, panel.PANEL_HISTOGRAMS_SQL),
     (panel.panel_boxplots, panel.PANEL_BOXPLOTS_SQL),
     (panel.lagged_target_features, panel.LAGGED_TARGET_FEATURES_SQL),
+    (panel.lagged_mood_correlations, panel.LAGGED_MOOD_CORRELATIONS_SQL),
     (profile.daily_variable_counts, profile.DAILY_VARIABLE_COUNTS_SQL),
     (profile.missing_mood_periods, profile.MISSING_MOOD_PERIODS_SQL),
     (profile.error_source_report, profile.ERROR_SOURCE_REPORT_SQL),
