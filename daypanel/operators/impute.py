@@ -10,7 +10,7 @@ have the value, found by an exact search over value ranges or within one partici
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -80,7 +80,8 @@ def pattern_moments(rows: DataFrame, columns: Sequence[str]) -> tuple[Moments, n
             for pattern, held in by_pattern(x):
                 z = np.column_stack([np.ones(len(held)), np.nan_to_num(x[held] - origin)])
                 found[pattern] = found.get(pattern, 0.0) + z.T @ z
-        yield pd.DataFrame({"pattern": list(found), "moments": [m.ravel() for m in found.values()], "largest": largest})
+        if found:
+            yield pd.DataFrame({"pattern": list(found), "moments": [m.ravel() for m in found.values()], "largest": largest})
 
     def added(parts: pd.DataFrame) -> pd.DataFrame:
         return parts.head(1).assign(moments=[np.sum(parts["moments"].to_list(), axis=0)], largest=parts["largest"].max())
@@ -113,7 +114,7 @@ def chained_rounds(moments: Moments, n_columns: int, max_rounds: int) -> list[di
         maps[p] = np.diag(np.concatenate([[1.0], ~gone]))
         maps[p][1:, 0] = np.where(gone, means, 0.0)
     rounds = [maps]
-    order = sorted(np.flatnonzero(n_missing), key=lambda c: (n_missing[c], c))
+    order = sorted(np.flatnonzero(np.any(list(missing.values()), axis=0)), key=lambda c: (n_missing[c], c))
     for _ in range(max_rounds):
         maps = {p: m.copy() for p, m in maps.items()}
         for c in order:
@@ -133,26 +134,25 @@ def chained_rounds(moments: Moments, n_columns: int, max_rounds: int) -> list[di
     return rounds
 
 
-def impute_iterative(df: DataFrame, columns: Sequence[str], keys: Sequence[str], max_rounds: int = 10,
-                     tol: float = 1e-3) -> DataFrame:
-    """Chained Bayesian ridge imputation of ``columns`` (the full predictor matrix).
+def missing_patterns(rows: DataFrame, columns: Sequence[str]) -> set[bytes]:
+    """Which of ``columns`` are missing together in ``rows``: a byte per column, 1 where the value is missing."""
+    gone = F.array(*[F.col(c).isNull().cast("int") for c in columns])
+    return {bytes(r[0]) for r in rows.select(gone).distinct().collect()}
 
-    Nulls are first filled with column means; columns with nulls are visited in ascending
-    order of null count (ties in the given order); each is regressed on all other columns
-    over its observed rows, and its null cells are replaced by the predictions. Rounds stop
-    after ``max_rounds`` or once the largest change of a filled cell falls below ``tol``
-    times the largest absolute observed value. Observed cells never change.
 
-    One pass over the rows gathers their moments, from which all rounds are solved; a second one
-    measures what each round changes; the last fills the cells.
+def fit_iterative(df: DataFrame, columns: Sequence[str], max_rounds: int = 10, tol: float = 1e-3,
+                  patterns: set[bytes] = frozenset()) -> Callable[[DataFrame], DataFrame]:
+    """Learn chained Bayesian ridge imputation from ``df``; the result fills the nulls of any rows.
+
+    ``patterns`` are the ``missing_patterns`` of the rows to fill, if these are others than ``df``.
+    ``impute_iterative`` tells the method. ``df`` is read twice, so it should be stored.
     """
     columns = list(columns)
-    checkpoint_dir(df.sparkSession)
-    df = df.checkpoint()
     moments, origin, largest = pattern_moments(df, columns)
+    moments |= {p: np.zeros((len(columns) + 1,) * 2) for p in patterns if p not in moments}
     gone = [c for k, c in enumerate(columns) if any(p[k] for p in moments)]
     if not gone:
-        return df
+        return lambda rows: rows
     rounds = chained_rounds(moments, len(columns), max_rounds)
 
     def filled(x: np.ndarray, maps: dict[bytes, np.ndarray]) -> np.ndarray:
@@ -177,9 +177,30 @@ def impute_iterative(df: DataFrame, columns: Sequence[str], keys: Sequence[str],
     def complete(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(filled(frame.to_numpy(float), last), columns=columns)[gone]
 
-    cells = F.pandas_udf(complete, ", ".join(f"`{c}` double" for c in gone))(F.struct(*columns)).alias("_filled")
-    held = df.select("*", cells)
-    return held.select(*(F.col(f"_filled.{c}").alias(c) if c in gone else c for c in df.columns))
+    def fill(rows: DataFrame) -> DataFrame:
+        cells = F.pandas_udf(complete, ", ".join(f"`{c}` double" for c in gone))(F.struct(*columns)).alias("_filled")
+        held = rows.select("*", cells)
+        return held.select(*(F.col(f"_filled.{c}").alias(c) if c in gone else c for c in rows.columns))
+
+    return fill
+
+
+def impute_iterative(df: DataFrame, columns: Sequence[str], keys: Sequence[str], max_rounds: int = 10,
+                     tol: float = 1e-3) -> DataFrame:
+    """Chained Bayesian ridge imputation of ``columns`` (the full predictor matrix).
+
+    Nulls are first filled with column means; columns with nulls are visited in ascending
+    order of null count (ties in the given order); each is regressed on all other columns
+    over its observed rows, and its null cells are replaced by the predictions. Rounds stop
+    after ``max_rounds`` or once the largest change of a filled cell falls below ``tol``
+    times the largest absolute observed value. Observed cells never change.
+
+    One pass over the rows gathers their moments, from which all rounds are solved; a second one
+    measures what each round changes; the last fills the cells.
+    """
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
+    return fit_iterative(df, columns, max_rounds, tol)(df)
 
 
 def shared_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
