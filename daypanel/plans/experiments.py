@@ -289,19 +289,22 @@ def _class_metrics(scored: DataFrame) -> dict:
     return {"n": acc["n"], "accuracy": acc["accuracy"], "macro_f1": macro, "loss": loss}
 
 
+def stacked_network(task: str, output_size: int, epochs: int, seed: int) -> LSTMConfig:
+    return LSTMConfig(input_size=len(TRAINING_FEATURES), hidden_size=25, num_layers=2, output_size=output_size, task=task,
+                      learning_rate=0.0005, epochs=epochs, seed=seed)
+
+
 def sequence_experiment(spark: SparkSession, data_dir: str, seed: int = 42, epochs: int = 100,
                         out_dir: str | None = None) -> DataFrame:
     """The stacked LSTM (2 x 25 units) for mood class and mood on five-day sequences; holdout metrics."""
     folder = out_dir or run_folder(spark, "sequence_experiment")
     log = f"{out_dir}/run_log" if out_dir else table_folder(spark, "run_metrics", data_dir)
     split = _sequence_split(spark, data_dir, seed).persist()
-    width = len(TRAINING_FEATURES)
     results, log_rows = [], []
     for task, label, out_size in (("classification", "label_class", 5), ("regression", "label_mood", 1)):
         data = split.filter(F.col(label).isNotNull())
         train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
-        cfg = LSTMConfig(input_size=width, hidden_size=25, num_layers=2, output_size=out_size, task=task,
-                         learning_rate=0.0005, epochs=epochs, seed=seed)
+        cfg = stacked_network(task, out_size, epochs, seed)
         model = fit_lstm(train, label, cfg)
         scored = _score_sequences(model, test, label, task).persist()
         sinks.write_table(scored.select("id", "date", F.col("label").alias("actual"), F.col("prediction").alias("predicted")),
