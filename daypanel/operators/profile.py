@@ -22,16 +22,19 @@ from daypanel.session import checkpoint_dir
 
 
 def dataset_summary(log: DataFrame) -> DataFrame:
-    day = day_of("time")
-    return log.agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.countDistinct("id").alias("n_participants"),
-        F.countDistinct(day).alias("n_days"),
-        F.countDistinct("id", day).alias("n_participant_days"),
-        F.countDistinct("variable").alias("n_variables"),
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
+    """Readings, exact distinct counts, and the first and last day, in one row.
+
+    The log is read once, for its distinct (participant, day, variable); the counts come from those.
+    """
+    cells = log.groupBy("id", day_of("time").alias("day"), "variable").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    totals = cells.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_readings"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )
+    distinct = {"n_participants": ["id"], "n_days": ["day"], "n_participant_days": ["id", "day"], "n_variables": ["variable"]}
+    for name, keys in distinct.items():
+        counted = cells.select(*keys).dropna().distinct().agg(F.count(F.lit(1)).alias(name))
+        totals = totals.unionByName(counted, allowMissingColumns=True)
+    return totals.agg(*(F.max(c).alias(c) for c in ("n_readings", *distinct, "first_day", "last_day")))
 
 
 def approx_dataset_summary(log: DataFrame, rsd: float = 0.01) -> DataFrame:

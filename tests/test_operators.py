@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from daypanel.functions.columns import bin_by_edges, round_half_even_label
 from daypanel.operators import features as feat
 from daypanel.operators import metrics as m
+from daypanel.operators import models
 from daypanel.operators import profile as prof
 from daypanel.operators.models import holdout_split
 from daypanel.operators.panel import cap_columns, daily_cells, daily_features, panel_from_cells
@@ -194,6 +195,27 @@ def test_holdout_exact_size_independent_of_partitioning(spark, partitions):
     assert tests == sorted(r["k"] for r in again.filter("split = 'test'").collect())
 
 
+def test_holdout_takes_the_smallest_hashes_in_few_passes(spark, monkeypatch):
+    df = spark.range(3000).selectExpr("id % 50 as id", "cast(id as string) as k")
+    ranked = df.orderBy(F.xxhash64(F.lit(3), "id", "k"), "id", "k").collect()
+    for fraction in (0.0, 0.0001, 0.3, 1.0):
+        want = sorted(r.k for r in ranked[: math.ceil(round(3000 * fraction, 9))])
+        for at_once in (100_000, 0):  # 0: every slice of the hash is counted
+            monkeypatch.setattr(models, "RANKED_AT_ONCE", at_once)
+            split = holdout_split(df, ["id", "k"], fraction, seed=3)
+            assert sorted(r.k for r in split.where("split = 'test'").collect()) == want
+    assert holdout_split(df.limit(0), ["id", "k"], 0.3, seed=3).count() == 0
+
+
+def test_dataset_summary_of_a_few_rows_and_of_none(spark):
+    rows = [(0, "P1", "2031-03-01 10:00:00", "mood", 7.0), (1, "P1", "2031-03-01 11:00:00", "mood", None),
+            (2, "P2", "2031-03-01 10:00:00", "screen", 1.0), (3, "P2", "2031-03-04 10:00:00", "mood", 1.0)]
+    summary = prof.dataset_summary(readings(spark, rows))
+    assert tuple(summary.first()) == (4, 2, 2, 3, 2, D0, dt.date(2031, 3, 4))
+    assert "Expand" not in summary._jdf.queryExecution().executedPlan().toString()
+    assert tuple(prof.dataset_summary(readings(spark, rows).limit(0)).first()) == (0, 0, 0, 0, 0, None, None)
+
+
 def test_tolerance_is_strict(spark):
     df = spark.createDataFrame([("r", 1.0, 1.25), ("r", 1.0, 1.5)], "g string, label double, prediction double")
     r = m.tolerance_accuracy(df, ["g"], 0.5).first()
