@@ -1,12 +1,11 @@
-"""Text scores by logistic context mixing over the bits of words, on top of corpus word counts.
-
-A document's tokens are predicted one after the other, from the corpus and from the tokens that
-the document has had so far; the order does not change their total (a Pólya urn), so word
-counts are enough. In the corpus a token's probability is a mixture of its share of the training tokens and of what a bit model
-gives its spelling. In the bit model several predictors, each a table of bit counts by hashed
-context, are combined by weights that a gate selects, and an adaptive map corrects the result.
-Contexts begin at the word's start, so a word's probability is worked out once per corpus and
-not once per occurrence.
+"""Text scores by logistic context mixing: running text over frequent words, spelling for all others.
+
+A text is coded word after word, each bit of a word's code predicted from the words before it
+(``running_text``). A word that is too rare for a code of its own is coded as such, and then
+drawn from the rarer words by a mixture of its share of the training tokens and of what a bit
+model gives its spelling. Contexts of that model begin at the word's start, so a rare word's
+spelling is scored once per corpus. Both steps adapt to the document: the more often it has used
+a word, the likelier the word becomes (a Pólya urn).
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daypanel.llm.running_text import RARE, STEPS, Symbols, TextModel, fit_text, map_step
 from daypanel.llm.task_sums import summed_over_tasks
 from daypanel.llm.text import sliced, utf8
 from daypanel.session import run_folder
@@ -30,7 +30,6 @@ ORDERS = 6  # contexts of 0 to 5 preceding bytes
 SLOT_BITS = 18
 SLOTS = ORDERS << SLOT_BITS
 GATES = 32  # bit of the byte, and how often the three-byte context was seen
-STEPS = 33  # of the correcting map
 LEARNING_RATE = 0.5
 WORDS_PER_STEP = 2_000
 WORDS_AT_ONCE = 20_000
@@ -38,7 +37,13 @@ WORDS_AT_ONCE = 20_000
 CONCENTRATION = 1500
 SPACE = 32  # ends every word
 
-INDEX = "block long, word string, n_train long, docs array<short>, counts array<int>, ids array<long>, held array<boolean>"
+#: A word has a code of its own if it makes up this share of the training tokens, which bounds their number.
+FREQUENT_SHARE = 2.0**-17
+FREQUENT_BYTES = 64  # longer words never have one
+DOCS_PER_BLOCK = 2048
+
+LISTED = "struct<id:long,held:boolean,n:long,known:long,base:double,size:long,score:double>"
+INDEX = f"block long, word string, docs array<short>, counts array<int>, listed array<{LISTED}>"
 
 
 @dataclass
@@ -105,10 +110,6 @@ class BitModel:
         return total
 
 
-def map_step(mixed: np.ndarray) -> np.ndarray:
-    return ((mixed + 12) * ((STEPS - 1) / 24) + 0.5).astype(np.int64)
-
-
 def bit_planes(words: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each bit of a byte, over all bytes: table slots by order, the bits, and their words."""
     data = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.uint64)
@@ -130,50 +131,79 @@ def bit_planes(words: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray
         yield bit, slots, ((data >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.float32), of
 
 
-def word_index(docs: DataFrame) -> DataFrame:
-    """Per block of documents (id, held, text): each word with the documents having it and how often.
+def word_counts(rows: DataFrame) -> DataFrame:
+    """Every word of ``rows`` (held, text) with its uses in texts not held out; the empty word is a document's end."""
 
-    The empty word stands for a document's end. One more row per block, without a word, lists
-    its documents.
-    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in sliced(batch)):
+            train = ~part.column(0).to_numpy(zero_copy_only=False)
+            split = pc.ascii_split_whitespace(pc.ascii_lower(part.column(1).fill_null("")))
+            words, of = split.flatten(), pc.list_parent_indices(split)
+            full = pc.greater(pc.binary_length(words), 0)
+            words = pa.concat_arrays([words.filter(full), pa.array([""] * len(train), words.type)]).dictionary_encode()
+            uses = np.concatenate([train[of.filter(full).to_numpy()], train])
+            counts = np.bincount(words.indices.to_numpy(), uses, len(words.dictionary)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(counts)], ["word", "c"])
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 24
-        for k, batch in enumerate(b for whole in batches for b in sliced(whole)):
-            ids, held, n = batch.column(0), batch.column(1), batch.num_rows
-            split = pc.ascii_split_whitespace(pc.ascii_lower(batch.column(2).fill_null("")))
-            flat, of = split.flatten(), pc.list_parent_indices(split)
-            full = pc.greater(pc.binary_length(flat), 0)
-            flat = pa.concat_arrays([flat.filter(full), pa.array([""] * n, flat.type)])
-            of = np.concatenate([of.filter(full).to_numpy(), np.arange(n)])
-            words = flat.dictionary_encode()
-            place = words.indices.to_numpy().astype(np.int64)
-            pairs, counts = np.unique(place * n + of, return_counts=True)
-            word, doc = np.divmod(pairs, n)
-            n_words = len(words.dictionary)
-            train = ~np.array(held.to_pylist(), bool)
-            n_train = np.bincount(word, counts * train[doc], n_words).astype(np.int64)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=n_words))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(n_words, first + k)),
-                    words.dictionary.cast(pa.string()),
-                    pa.array(n_train),
-                    pa.ListArray.from_arrays(ends, doc.astype(np.int16)),
-                    pa.ListArray.from_arrays(ends, counts.astype(np.int32)),
-                    pa.nulls(n_words, pa.list_(pa.int64())),
-                    pa.nulls(n_words, pa.list_(pa.bool_())),
-                ],
-                ["block", "word", "n_train", "docs", "counts", "ids", "held"],
-            )
-            listed = {"block": [first + k], "word": [None], "n_train": [None], "docs": [None], "counts": [None]}
-            listed |= {"ids": [ids.to_pylist()], "held": [held.to_pylist()]}
-            yield pa.RecordBatch.from_pydict(listed, pa.schema(
-                [("block", pa.int64()), ("word", pa.string()), ("n_train", pa.int64()), ("docs", pa.list_(pa.int16())),
-                 ("counts", pa.list_(pa.int32())), ("ids", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_()))]
-            ))
-
-    return docs.mapInArrow(blocks, INDEX)
+    return rows.select("held", "text").mapInArrow(count, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
+
+
+@dataclass
+class Reader:
+    """What a task needs to score running text: the code, the model, and the base score of each symbol."""
+
+    code: Symbols
+    model: TextModel
+    base: np.ndarray
+    known: np.ndarray
+
+    def block(self, number: int, ids: pa.Array, held: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        """The rarer words of a block of documents with the documents using them, then a list of its documents."""
+        n = len(texts)
+        symbols, docs, rarer = self.code.read(texts)
+        starts = np.searchsorted(docs, np.arange(n))
+        p = CONCENTRATION * self.model.probabilities(self.code, symbols) + earlier_uses(symbols, docs)
+        score = np.log10(p / (CONCENTRATION + np.arange(len(docs)) - starts[docs]))
+        total = lambda values: np.bincount(docs, values, n)
+        size = pc.add(pc.binary_length(texts).fill_null(0), 1)
+        listed = [
+            ids,
+            held,
+            np.bincount(docs, minlength=n),
+            total(self.known[symbols]).astype(np.int64),
+            total(self.base[symbols]),
+            size.cast(pa.int64()),
+            total(score),
+        ]
+        words = rarer.dictionary_encode()
+        pairs = words.indices.to_numpy().astype(np.int64) * n + docs[symbols == RARE]
+        pairs, counts = np.unique(pairs, return_counts=True)
+        n_words = len(words.dictionary)
+        ends = np.concatenate([[0], np.cumsum(np.bincount(pairs // n, minlength=n_words))]).astype(np.int32)
+        kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.float64()]
+        fields = [pa.field(name, kind) for name, kind in zip(("id", "held", "n", "known", "base", "size", "score"), kinds)]
+        listed = pa.StructArray.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in listed], fields=fields)
+        names = ["block", "word", "docs", "counts", "listed"]
+        columns = [
+            pa.array(np.full(n_words, number)),
+            words.dictionary,
+            pa.ListArray.from_arrays(ends, (pairs % n).astype(np.int16)),
+            pa.ListArray.from_arrays(ends, counts.astype(np.int32)),
+            pa.nulls(n_words, pa.list_(listed.type)),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names)
+        last = [pa.array([number]), *(pa.nulls(1, c.type) for c in columns[1:4]), pa.ListArray.from_arrays([0, n], listed)]
+        yield pa.RecordBatch.from_arrays(last, names)
+
+
+def earlier_uses(symbols: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """How often each symbol has come before in its document."""
+    keys = docs * (symbols.max(initial=0) + 1) + symbols
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
+    found = np.empty(len(keys), np.int64)
+    found[order] = np.arange(len(keys)) - np.searchsorted(ranked, ranked)
+    return found
 
 
 def fit(words: DataFrame) -> BitModel:
@@ -217,50 +247,68 @@ def score_texts(docs: DataFrame, held_out: str, text: str = "text", key: str = "
     rows = docs.select(
         F.col(key).cast("long").alias("id"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held"), F.col(text).alias("text")
     )
-    word_index(rows).write.parquet(f"{folder}/index")
-    index = spark.read.parquet(f"{folder}/index")
-    counted = index.where("word is not null").groupBy("word").agg(F.sum("n_train").alias("c"))
-    counted.write.parquet(f"{folder}/words")
+    word_counts(rows).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
-    n, v, once = words.where("c > 0").agg(F.sum("c"), F.count("*"), F.count_if(F.col("c") == 1)).first()
-    n = n or 0
+    n, v, once, ends = words.where("c > 0").agg(
+        F.sum("c"), F.count("*"), F.count_if(F.col("c") == 1), F.sum(F.when(F.col("word") == "", F.col("c")))
+    ).first()
+    n, ends = n or 0, ends or 0
+    base = lambda c: (c + 0.1) / (n + 0.1 * (v + 1))
+
+    own_code = (F.col("c") > 0) & (F.col("c") >= n * FREQUENT_SHARE) & (F.octet_length("word") <= FREQUENT_BYTES)
+    frequent = words.where(own_code & (F.col("word") != "")).orderBy(F.desc("c"), "word").collect()
+    counts = [r["c"] for r in frequent]
+    rarer = n - ends - sum(counts)
+    code = Symbols.of([r["word"] for r in frequent], counts, ends, rarer)
+    by_symbol = np.array([ends, 0, *counts])
+    bases, known = np.log10(base(by_symbol)), (by_symbol > 0).astype(np.int64)
+    bases[RARE] = 0  # counted word by word below
+    reader = spark.sparkContext.broadcast(Reader(code, fit_text(rows.where("not held").select("text"), code), bases, known))
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 24
+        for k, batch in enumerate(b for whole in batches for b in sliced(whole, DOCS_PER_BLOCK)):
+            yield from reader.value.block(first + k, *batch.columns)
+
+    rows.mapInArrow(blocks, INDEX).write.parquet(f"{folder}/index")
+    index = spark.read.parquet(f"{folder}/index")
+
     spelt = (once + 1) / (n + 1)  # share of the spelling model: the chance of a new word
-    model = spark.sparkContext.broadcast(fit(words.where("c > 0")))
+    any_rare = math.log10((1 - spelt) * rarer / max(n, 1) + spelt)
+    speller = spark.sparkContext.broadcast(fit(words.where("c > 0")))
 
     def log10(word: pa.Array, c: pa.Array) -> pa.Array:
-        spelling, known = np.zeros(len(word)), c.to_numpy() / max(n, 1)
+        spelling, share = np.zeros(len(word)), c.to_numpy() / max(n, 1)
         texts = utf8(word)
         for k in range(0, len(texts), WORDS_AT_ONCE):
-            spelling[k : k + WORDS_AT_ONCE] = model.value.log10(texts[k : k + WORDS_AT_ONCE])
-        mixed = np.log10((1 - spelt) * known + spelt * 10.0 ** np.maximum(spelling, -290))
-        return pa.array(np.where((known == 0) | (spelt == 1), np.log10(spelt) + spelling, mixed))
+            spelling[k : k + WORDS_AT_ONCE] = speller.value.log10(texts[k : k + WORDS_AT_ONCE])
+        mixed = np.log10((1 - spelt) * share + spelt * 10.0 ** np.maximum(spelling, -290))
+        return pa.array(np.where((share == 0) | (spelt == 1), np.log10(spelt) + spelling, mixed) - any_rare)
 
-    scored = words.select(
+    scored = words.where(~own_code & (F.col("word") != "")).select(
         "word",
         (F.col("c") > 0).cast("int").alias("known"),
-        F.log10((F.col("c") + 0.1) / (n + 0.1 * (v + 1))).alias("base"),
+        F.log10(base(F.col("c"))).alias("base"),
         F.arrow_udf(log10, "double")("word", "c").alias("model"),
-        (F.octet_length("word") + 1).alias("size"),
     )
     uses = index.where("word is not null").select("word", "block", "docs", "counts").join(scored, "word")
-    uses = uses.select("block", "known", "base", "model", "size", F.inline(F.arrays_zip("docs", "counts")))
-    total = lambda c: F.sum(F.col(c) * F.col("counts")).alias(c)
+    uses = uses.select("block", "known", "base", "model", F.inline(F.arrays_zip("docs", "counts")))
     weight = F.lit(CONCENTRATION) * F.pow(F.lit(10.0), "model")
     again = F.when(F.col("counts") > 1, log_gamma(weight + F.col("counts")) - log_gamma(weight + 1)).otherwise(0.0)
     drawn = F.col("model") * math.log(10) + math.log(CONCENTRATION) + again
-    sums = uses.groupBy("block", "docs").agg(
-        F.sum("counts").alias("n"), *map(total, ("known", "base", "size")), F.sum(drawn).alias("drawn")
-    )
-    ways = log_gamma(F.col("n") + F.lit(float(CONCENTRATION))) - log_gamma(F.lit(float(CONCENTRATION)))
-    sums = sums.withColumn("model", (F.col("drawn") - ways) / math.log(10))
-    listed = index.where("word is null").select("block", F.posexplode(F.arrays_zip("ids", "held")).alias("docs", "doc"))
-    return listed.withColumn("docs", F.col("docs").cast("short")).join(sums, ["block", "docs"]).select(
-        F.col("doc.ids").alias(key),
+    total = lambda c: F.sum(F.col(c) * F.col("counts")).alias(f"rare_{c}")
+    sums = uses.groupBy("block", "docs").agg(F.sum("counts").alias("rare"), total("known"), total("base"), F.sum(drawn).alias("drawn"))
+    ways = log_gamma(F.col("rare") + F.lit(float(CONCENTRATION))) - log_gamma(F.lit(float(CONCENTRATION)))
+    sums = sums.withColumn("rare_score", (F.col("drawn") - ways) / math.log(10))
+    listed = index.where("word is null").select("block", F.posexplode("listed").alias("docs", "doc"))
+    both = lambda c: F.col(f"doc.{c}") + F.coalesce(f"rare_{c}", F.lit(0))
+    return listed.withColumn("docs", F.col("docs").cast("short")).join(sums, ["block", "docs"], "left").select(
+        F.col("doc.id").alias(key),
         F.col("doc.held").alias("held_out"),
-        F.col("n").cast("long").alias("n_tokens"),
-        F.col("known").cast("long").alias("n_known"),
+        F.col("doc.n").alias("n_tokens"),
+        both("known").cast("long").alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
-        F.col("base").alias("base_score"),
-        F.col("model").alias("score"),
-        (-F.col("model") / F.lit(math.log10(2)) / F.col("size")).alias("bits_per_byte"),
+        both("base").alias("base_score"),
+        both("score").alias("score"),
+        (-both("score") / F.lit(math.log10(2)) / F.col("doc.size")).alias("bits_per_byte"),
     )

@@ -8,10 +8,13 @@ import re
 from collections import Counter
 
 import corpus_pipeline
+import numpy as np
+import pyarrow as pa
 
 from daypanel.llm.language_model import BitModel, score_texts
 from daypanel.llm.pseudonyms import pseudonymise
 from daypanel.llm.quality_model import score_quality, train
+from daypanel.llm.running_text import END, FIRST, Symbols, TextModel, contexts_of
 from tests.llm.helpers import documents, odd_documents, prose
 
 
@@ -40,6 +43,40 @@ def test_model_prefers_text_like_the_corpus(spark):
     assert rows[40].bits_per_byte < 0.5 * rows[41].bits_per_byte
 
 
+def test_word_order_counts_and_repeats_help(spark):
+    r = random.Random(4)
+    after = {w: r.sample(range(60), 3) for w in range(60)}  # every word has three that may follow it
+
+    def spoken(seed: int) -> list[str]:
+        r, said = random.Random(seed), [seed % 60]
+        while len(said) < 120:
+            said.append(r.choice(after[said[-1]]))
+        return [f"w{w}" for w in said]
+
+    plain = [spoken(k) for k in range(1000, 1010)]
+    mixed = [r.sample(words, len(words)) for words in plain]
+    texts = [" ".join(words) for words in [spoken(k) for k in range(200)] + plain + mixed]
+    texts += [" ".join(f"new{k}" for k in range(30)), "new1 " * 30]
+    rows = {x.doc_id: x for x in score_texts(documents(spark, texts), "doc_id >= 200").collect()}
+    for k in range(200, 210):
+        assert rows[k].score > 0.8 * rows[k].base_score and rows[k].score > 0.8 * rows[k + 10].score
+        assert math.isclose(rows[k].base_score, rows[k + 10].base_score)
+    assert rows[221].score > rows[220].score
+
+
+def test_symbol_probabilities_add_up():
+    texts = pa.array(["a b a c", "b a b", "c c a b"] * 20)
+    code = Symbols.of(["a", "b", "c"], [5, 4, 3], 3, 0)
+    model = TextModel.new()
+    symbols, docs, rarer = code.read(texts)
+    assert len(rarer) == 0 and list(symbols[:5]) == [FIRST, FIRST + 1, FIRST, FIRST + 2, END] and docs[5] == 1
+    model.learn(code, symbols, contexts_of(symbols))
+    model = TextModel.of(model.flat())
+    for before in ([], [FIRST], [FIRST, FIRST + 1]):
+        total = sum(model.probabilities(code, np.array([*before, k]))[-1] for k in range(5))
+        assert math.isclose(total, 1, rel_tol=1e-3)
+
+
 def test_spelling_probabilities_add_up():
     model = BitModel.new()
     model.learn([b"ab", b"ba", b"abc"] * 50)
@@ -54,8 +91,6 @@ def follow(model: BitModel, before: list[bytes], last: bytes) -> list[float]:
     """log10 probability of ``last`` and the end after each beginning, bit by bit."""
     from daypanel.llm.language_model import bit_planes
 
-    import numpy as np
-
     total = []
     for start in before:
         p = 0.0
