@@ -239,7 +239,7 @@ def score_texts(docs: DataFrame, held_out: str, text: str = "text", key: str = "
     anything but ASCII white space, with ASCII letters in lower case, and one end per document.
     Returns ``key``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (add-0.1 word counts), ``score`` (the model) and
-    ``bits_per_byte``. A null text is empty: one end token. Repeated and null keys keep a row
+    ``bits_per_byte`` (of the text and its end). A null text is empty: one end token. Repeated and null keys keep a row
     each; a null condition means learnt from. Other columns are not returned.
     """
     spark = docs.sparkSession

@@ -3,7 +3,8 @@
 Frequent words have a prefix code by their frequency; the document's end and "a rarer word" are
 symbols of it too. A text is coded symbol after symbol, and every bit is predicted by several
 tables of bit counts, each under a hashed context of none to two preceding words. Weights that
-a gate selects combine the predictions, and an adaptive map corrects the result.
+a gate selects combine the predictions, and an adaptive map corrects the result. The tables have
+the same size for every corpus, so that each task can hold them; in a large one, contexts share slots.
 """
 
 from __future__ import annotations
