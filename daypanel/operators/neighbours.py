@@ -23,6 +23,7 @@ MAX_RANGES = 65_536  # over all groups: their bounds go to every task
 FOUND = "group string, row long, distance double, neighbour long, value double"
 NOTHING = pd.DataFrame({"group": [""], "row": [0], "distance": [0.0], "neighbour": [0], "value": [0.0]}).iloc[:0]
 SLACK = 1e-9  # for rounding in positions and distances
+COMPARED_AT_ONCE = 64  # queries, so that their distances to a range stay in the processor's cache
 
 Distance = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -76,6 +77,17 @@ def side_by_side(points: DataFrame, queries: DataFrame, rows_per_range: int) ->
     return dealt(points, "points", "queries"), dealt(queries, "queries", "points")
 
 
+def smallest(far: np.ndarray, k: int) -> np.ndarray:
+    """True for the ``k`` smallest finite values of each row; of equal ones, those further left."""
+    if far.shape[1] <= k:
+        return np.isfinite(far)
+    last = np.partition(far, k - 1, axis=1)[:, k - 1, None]
+    below, equal = far < last, far == last
+    if below.sum() + equal.sum() > k * len(far):
+        equal &= np.cumsum(equal, axis=1) <= k - below.sum(axis=1, keepdims=True)
+    return (below | equal) & np.isfinite(far)
+
+
 def nearest_in_blocks(points: DataFrame, queries: DataFrame, blocks: Sequence[str], columns: Sequence[str],
                       distance: Distance, k: int) -> DataFrame:
     """The k nearest points of each query among those equal in ``blocks``, each of which is one task."""
@@ -84,16 +96,20 @@ def nearest_in_blocks(points: DataFrame, queries: DataFrame, blocks: Sequence[st
     def nearest(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
             return NOTHING
-        held = held.sort_values("row")
-        far = distance(asked[columns].to_numpy(float), held[columns].to_numpy(float))
-        far[asked["row"].to_numpy()[:, None] == held["row"].to_numpy()[None, :]] = np.inf
-        order = np.argsort(far, axis=1, kind="stable")[:, :k]  # of equal distances, the smaller row number first
-        found = np.take_along_axis(far, order, axis=1)
-        at, which = np.nonzero(np.isfinite(found))
-        near = order[at, which]
+        held = held.sort_values("row")  # of equal distances, the smaller row number first
+        rows, others, values = (t[c].to_numpy() for t, c in ((asked, "row"), (held, "row"), (held, "value")))
+        own, theirs = asked[columns].to_numpy(float), held[columns].to_numpy(float)
+        parts = []
+        for start in range(0, len(asked), COMPARED_AT_ONCE):
+            now = slice(start, start + COMPARED_AT_ONCE)
+            far = distance(own[now], theirs)
+            far[rows[now, None] == others[None, :]] = np.inf
+            at, near = np.nonzero(smallest(far, k))
+            parts.append((start + at, far[at, near], near))
+        at, found, near = map(np.concatenate, zip(*parts))
         return pd.DataFrame({
-            "group": asked["group"].to_numpy()[at], "row": asked["row"].to_numpy()[at], "distance": found[at, which],
-            "neighbour": held["row"].to_numpy()[near], "value": held["value"].to_numpy(float)[near],
+            "group": asked["group"].to_numpy()[at], "row": rows[at], "distance": found,
+            "neighbour": others[near], "value": values.astype(float)[near],
         })
 
     needed = dict.fromkeys([*blocks, "group", "row", *columns])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daypanel.operators.impute import shared_distance
 from daypanel.operators.information import larger_difference, mutual_information, points_within
-from daypanel.operators.neighbours import nearest_neighbours, range_at, range_cuts, ranges_in_reach
+from daypanel.operators.neighbours import nearest_neighbours, range_at, range_cuts, ranges_in_reach, smallest
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +64,16 @@ def test_information_is_the_same_for_any_range_size(spark):
     assert whole.keys() == cut.keys() and all(abs(whole[f] - cut[f]) < 1e-12 for f in whole)
     a, b = np.array([[0.0, 1.0]]), np.array([[2.0, 0.5], [0.0, -3.0]])
     assert larger_difference(a, b).tolist() == [[2.0, 4.0]]
+
+
+def test_smallest_values_are_found_without_sorting_whole_rows(monkeypatch):
+    rng = np.random.default_rng(4)
+    far = rng.integers(0, 9, size=(50, 40)).astype(float)
+    far[far == 8] = np.inf
+    far[0], far[1, 2:] = np.inf, np.inf
+    order = np.argsort(far, axis=1, kind="stable")[:, :3]
+    want = np.zeros(far.shape, bool)
+    np.put_along_axis(want, order, True, axis=1)
+    monkeypatch.setattr(np, "argsort", None)
+    assert (smallest(far, 3) == want & np.isfinite(far)).all()
+    assert (smallest(far[:, :2], 3) == np.isfinite(far[:, :2])).all()
