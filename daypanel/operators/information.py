@@ -42,7 +42,11 @@ def _unit_normal(seed: int, *cols: Column) -> Column:
 
 def larger_difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The maximum norm between the rows of two matrices."""
-    return np.max([np.abs(x[:, None] - y[None, :]) for x, y in zip(a.T, b.T)], axis=0)
+    far = np.zeros((len(a), len(b)))
+    for x, y in zip(a.T, b.T):
+        gap = x[:, None] - y[None, :]
+        np.maximum(far, np.abs(gap, out=gap), out=far)
+    return far
 
 
 def points_within(points: DataFrame, axis: str) -> DataFrame:
