@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import io
 import math
+import threading
 
 import numpy as np
 import pandas as pd
@@ -252,3 +253,25 @@ def test_first_trees_are_a_smaller_forest(spark, noisy_classes, tmp_path):
         for n in expected:
             expected[n].append(1 - np.sum((each[:n].mean(axis=0) - y) ** 2) / np.sum((y - y.mean()) ** 2))
     assert got == {("only", n, 3): pytest.approx(np.mean(r2)) for n, r2 in expected.items()}
+
+
+def test_few_forests_are_fitted_at_once(noisy_classes, tmp_path):
+    from daypanel.operators.models import ForestRegressor
+    from daypanel.operators.search import FORESTS_AT_ONCE, cross_validate
+
+    running, most, lock = [0], [0], threading.Lock()
+
+    class Counted(ForestRegressor):
+        def fit(self, dataset, params=None):
+            with lock:
+                running[0] += 1
+                most[0] = max(most[0], running[0])
+            try:
+                return super().fit(dataset, params)
+            finally:
+                with lock:
+                    running[0] -= 1
+
+    forests = {seed: Counted(labelCol="y", numTrees=2, maxDepth=2, seed=seed) for seed in range(4)}
+    scores = cross_validate(forests, noisy_classes, "y", [(2, 2)], False, str(tmp_path), 8)
+    assert len(scores) == 4 and 1 <= most[0] <= FORESTS_AT_ONCE
