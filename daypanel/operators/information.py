@@ -2,7 +2,8 @@
 
 For each feature, the points (x, y) are scaled to unit variance and jittered by a tiny,
 key-derived noise so ties break the same way on every run. Each point's distance to its
-k-th nearest neighbour in the max norm comes from a search over ranges of x; the number of points
+k-th nearest neighbour in the max norm comes from a search over ranges of x and y, as many days share
+a value such as zero; the number of points
 strictly within that distance along each axis comes from ranks among the sorted values. The estimate ``psi(N) + psi(k) - mean(psi(nx + 1) + psi(ny + 1))``
 (floored at 0) is then a grouped aggregate with a native digamma expression.
 """
@@ -15,10 +16,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daypanel.operators.neighbours import ROWS_PER_RANGE, nearest_neighbours, numbered
+from daypanel.operators.neighbours import nearest_neighbours, numbered
 from daypanel.operators.ranks import value_counts_below
 
 NOISE = 1e-10
+ROWS_PER_RANGE = 512  # a range of both axes has few neighbours, so small ones cost little
 
 
 def digamma(x: Column) -> Column:
@@ -79,7 +81,7 @@ def mutual_information(df: DataFrame, features: Sequence[str], target: str, keys
         "group", "row",
         jittered("x", _unit_normal(seed, F.col("key"), F.col("group"))), jittered("y", _unit_normal(seed + 7, F.col("key"))),
     ).withColumns({"position": F.col("x"), "value": F.lit(0.0)}).checkpoint()
-    near = nearest_neighbours(points, points.drop("value"), ["x", "y"], larger_difference, k, rows_per_range)
+    near = nearest_neighbours(points, points.drop("value"), ["x", "y"], larger_difference, k, rows_per_range, across="y")
     eps = near.groupBy("group", "row").agg(F.when(F.count("*") == k, F.max("distance")).alias("eps")).where("eps is not null")
     reached = points.join(eps, ["group", "row"]).checkpoint()
     counts = points_within(reached, "x").join(points_within(reached, "y"), ["group", "row"])

@@ -46,6 +46,25 @@ def test_too_few_points_give_fewer_neighbours(cloud):
     assert nearest_neighbours(few.limit(0), few.drop("value"), ["x", "y"], shared_distance, 5).isEmpty()
 
 
+def test_second_axis_tells_equal_positions_apart(spark):
+    rng = np.random.default_rng(3)
+    at = rng.normal(size=(1200, 2))
+    at[:900, 0] = 0.0
+    rows = [("g", k, float(x), float(x), float(y), 0.0) for k, (x, y) in enumerate(at)]
+    points = spark.createDataFrame(rows, "group string, row long, position double, x double, y double, value double").checkpoint()
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(a, b):
+        compared.add(len(a) * len(b))
+        return larger_difference(a, b)
+
+    got = nearest_neighbours(points, points.drop("value"), ["x", "y"], counted, 3, rows_per_range=30, across="y").collect()
+    far = larger_difference(at, at)
+    np.fill_diagonal(far, np.inf)
+    want = {(k, int(n)) for k, order in enumerate(np.argsort(far, axis=1, kind="stable")[:, :3]) for n in order}
+    assert {(r.row, r.neighbour) for r in got} == want and compared.value < 0.35 * len(at) ** 2
+
+
 def test_points_within_counts_strictly(spark):
     rows = [("f", k, float(v), 2.0) for k, v in enumerate([0, 1, 2, 2, 3, 4, 9])]
     got = points_within(spark.createDataFrame(rows, "group string, row long, x double, eps double"), "x").collect()
