@@ -72,10 +72,10 @@ def audit_updates(readings: DataFrame, small: float = SMALL_SECONDS, large: floa
     )
 
 
-def run_threshold_audit(spark: SparkSession, inbox: str, checkpoint: str, table: str) -> DataFrame:
+def run_threshold_audit(spark: SparkSession, inbox: str, checkpoint: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """Keep the per-variable duration audit current; returns the audit over all readings so far."""
     q = (
-        audit_updates(reading_stream(spark, inbox))
+        audit_updates(reading_stream(spark, inbox, files_per_batch))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_append_batches(table))
