@@ -48,10 +48,11 @@ def panel_updates(readings: DataFrame, spec: PanelSpec) -> DataFrame:
     return valid.groupBy("id", day_of("time").alias("date")).agg(*_daily_aggregates(spec))
 
 
-def run_daily_panel(spark: SparkSession, inbox: str, checkpoint: str, table: str, spec: PanelSpec) -> DataFrame:
+def run_daily_panel(spark: SparkSession, inbox: str, checkpoint: str, table: str, spec: PanelSpec,
+                    files_per_batch: int = 1) -> DataFrame:
     """Process every reading landed so far (restartable) and return the current panel."""
     q = (
-        panel_updates(reading_stream(spark, inbox), spec)
+        panel_updates(reading_stream(spark, inbox, files_per_batch), spec)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_append_batches(table))
