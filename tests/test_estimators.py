@@ -11,11 +11,13 @@ import threading
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from daypanel.operators.impute import bayesian_ridge_from_moments, impute_iterative, impute_knn
 from daypanel.operators.information import mutual_information
 from daypanel.operators.recurrent import LSTMConfig, backward, forward, init_params, loss_and_grad_out
+from daypanel.plans import experiments
 from daypanel.sources.export_files import distinct_lines, parse_lines, split_valid
 
 
@@ -275,3 +277,24 @@ def test_few_forests_are_fitted_at_once(noisy_classes, tmp_path):
     forests = {seed: Counted(labelCol="y", numTrees=2, maxDepth=2, seed=seed) for seed in range(4)}
     scores = cross_validate(forests, noisy_classes, "y", [(2, 2)], False, str(tmp_path), 8)
     assert len(scores) == 4 and 1 <= most[0] <= FORESTS_AT_ONCE
+
+
+def test_baseline_fit_has_no_more_partitions_than_cores(spark, small_dir, tmp_path):
+    seen = []
+
+    class Watched(LogisticRegression):
+        def _fit(self, dataset):
+            seen.append(dataset.rdd.getNumPartitions())
+            return super()._fit(dataset)
+
+    many = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in many}
+    for name, value in many.items():
+        spark.conf.set(name, value)
+    try:
+        estimator = Watched(labelCol="y", featuresCol="features", maxIter=2)
+        scored = experiments._classify_baseline(spark, small_dir, estimator, 1, str(tmp_path / "out"), "baseline")
+        assert scored.count() == 2 and seen[0] <= spark.sparkContext.defaultParallelism < 12
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
