@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.llm.components import connected_components
-from daypanel.llm.key_filter import MAYBE, marked
+from daypanel.operators.key_filter import MAYBE, marked
 from daypanel.llm.near_duplicates import CLOSE, IN_REACH, SHARED, frequent_cells, prefixes, shared_prefixes
 from daypanel.session import checkpoint_dir
 

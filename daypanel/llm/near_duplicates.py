@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.llm.components import connected_components
-from daypanel.llm.key_filter import MAYBE, marked
+from daypanel.operators.key_filter import MAYBE, marked
 from daypanel.llm.shingles import WordHasher, mixed, shingle_sets
 from daypanel.llm.task_sums import summed_over_tasks
 from daypanel.llm.text import sliced, utf8

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daypanel.llm.key_filter import MAYBE, marked
+from daypanel.operators.key_filter import MAYBE, marked
 from daypanel.llm.shingles import BASE, LETTERS, mixed, powers
 from daypanel.llm.suffix_arrays import common_prefixes, suffix_array
 from daypanel.llm.text import ARROW_TYPES, utf8

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.functions.columns import day_of
+from daypanel.operators.key_filter import MAYBE, marked
 from daypanel.operators.panel import cap_columns, daily_features
 from daypanel.operators.readings import READING_COLUMNS, drop_invalid_readings
 from daypanel.plans.common import spec
@@ -105,10 +106,17 @@ def touched_days(log: DataFrame, exports: DataFrame) -> DataFrame:
 
 
 def recomputed_days(spark: SparkSession, days: DataFrame, merged: DataFrame, data_dir: str) -> DataFrame:
-    """The capped panel rows of the listed ``days`` from all their readings in the merged log."""
+    """The capped panel rows of the listed ``days`` from all their readings in the merged log.
+
+    Readings of most other days are left out before the log is grouped, and those days that remain
+    after it, so the log itself is not dealt out for a join.
+    """
     s = spec(spark, data_dir)
-    affected = merged.withColumn("date", day_of("time")).join(days, ["id", "date"], "left_semi").drop("date")
-    return cap_columns(daily_features(drop_invalid_readings(affected), s), s.caps).select("id", "date", *s.columns)
+    key = F.xxhash64("id", "date").alias("_day")
+    dated = merged.select("*", day_of("time").alias("date")).select("*", key)
+    affected = marked(dated, "_day", days.select(key)).where(MAYBE).drop("date", "_day", MAYBE)
+    panel = daily_features(drop_invalid_readings(affected), s).join(days, ["id", "date"], "left_semi")
+    return cap_columns(panel, s.caps).select("id", "date", *s.columns)
 
 
 def refresh_daily_panel(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
@@ -123,11 +131,17 @@ def refresh_daily_panel(spark: SparkSession, data_dir: str, panel_dir: str | Non
     if current_version(spark, root) is None:
         write_version(cap_columns(daily_features(drop_invalid_readings(log), s), s.caps).select("id", "date", *s.columns), root)
     folder = f"{run_folder(spark, 'refresh_daily_panel')}/exports"
-    sinks.write_table(export_readings(spark, data_dir), folder)
+    sinks.write_table(export_readings(spark, data_dir).dropDuplicates(["row_no"]), folder)
     exports = spark.read.parquet(folder)
-    days = touched_days(log, exports).persist()
+    # Only log rows that an export may replace are matched by row number; the others stay where they are.
+    log = marked(log.select(*READING_COLUMNS), "row_no", exports.select("row_no"))
+    replaceable = log.where(MAYBE).drop(MAYBE).persist()
+    days = touched_days(replaceable, exports).persist()
+    merged = merged_log(replaceable, exports).drop("source").unionByName(log.where(~F.col(MAYBE)).drop(MAYBE))
+    rows = recomputed_days(spark, days, merged, data_dir).persist()
     try:
-        write_changes(recomputed_days(spark, days, merged_log(log, exports).drop("source"), data_dir), root, ["id", "date"], gone=days)
+        write_changes(rows, root, ["id", "date"], gone=days)
     finally:
-        days.unpersist()
+        for held in (rows, days, replaceable):
+            held.unpersist()
     return read_changed(spark, root, ["id", "date"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daypanel.plans import evaluation, export, panel
 from daypanel.session import OUTPUT_DIR_CONF, table_folder
 from daypanel.sources import versions
+from daypanel.sources.tables import read_readings
 
 
 @pytest.fixture
@@ -76,3 +77,17 @@ def test_refreshed_panel_is_that_of_the_merged_log(spark, small_dir, output):
     rounded = [F.round(c, 6).alias(c) if t == "double" else c for c, t in whole.dtypes]
     assert got.select(*rounded).exceptAll(whole.select(*rounded)).isEmpty() and got.count() == whole.count()
     assert isinstance(got.first()["date"], dt.date)
+
+
+def test_refresh_matches_only_replaceable_readings_by_row_number(spark, small_dir, output, monkeypatch):
+    matched, touched_days = [], export.touched_days
+
+    def counted(log, exports):
+        matched.append(log.count())
+        return touched_days(log, exports)
+
+    monkeypatch.setattr(export, "touched_days", counted)
+    export.refresh_daily_panel(spark, small_dir)
+    log = read_readings(spark, small_dir)
+    replaced = log.join(export.export_readings(spark, small_dir), "row_no", "left_semi").count()
+    assert replaced <= matched[0] < replaced + log.count() / 10
